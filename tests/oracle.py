@@ -11,13 +11,16 @@ import pandas as pd
 TABLES = ("attempt_log", "attempt_dump", "submissions", "cluster_export", "grader_log", "events")
 
 
-def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
+def duckdb_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of ``sql`` over the tables of ``data_dir``."""
     con = duckdb.connect()
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(v):
@@ -45,10 +48,6 @@ def _norm(v):
     return v
 
 
-def rows_of(frame: pd.DataFrame) -> list[tuple]:
-    return [tuple(_norm(v) for v in row) for row in frame.itertuples(index=False, name=None)]
-
-
 def spark_rows(df) -> list[tuple]:
     return [tuple(_norm(v) for v in row) for row in df.collect()]
 
@@ -58,10 +57,10 @@ def sort_key(row: tuple):
 
 
 def assert_same_rows(spark_df, sql: str, data_dir: str) -> None:
-    expected = duckdb_frame(sql, data_dir)
-    assert list(expected.columns) == spark_df.columns, (list(expected.columns), spark_df.columns)
+    names, expected = duckdb_result(sql, data_dir)
+    assert names == spark_df.columns, (names, spark_df.columns)
     got = sorted(spark_rows(spark_df), key=sort_key)
-    want = sorted(rows_of(expected), key=sort_key)
+    want = sorted([tuple(_norm(v) for v in row) for row in expected], key=sort_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
