@@ -17,7 +17,8 @@ HINT_MARKER = "Hint"
 
 # A decimal number: optional sign, digits with an optional point (or a point
 # and digits), optional exponent.  Words such as NaN or Infinity do not count.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# ``\z`` anchors at the very end: ``$`` would also accept a final line break.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -5,7 +5,7 @@ registered as views under their own names.  The test suite runs them in an
 in-process DuckDB and compares their rows with the Spark results.
 """
 
-NUMBER_REGEX = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+NUMBER_REGEX = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"  # matched in full
 
 # Distinct attempt-log records with the four event flags.
 FLAGGED_RECORDS = f"""
