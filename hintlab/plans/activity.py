@@ -107,3 +107,15 @@ def search_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_lines_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.search_lines_summary(read_table(spark, data_dir, "grader_log"))
+
+
+def approx_distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hintlab.operators import approx
+
+    return approx.approx_distinct_students(_log(spark, data_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hintlab.operators import approx
+
+    return approx.approx_duration_quantiles(_log(spark, data_dir))
