@@ -23,7 +23,9 @@ from hintlab.llm.tables import saved
 
 #: Labelled documents to learn each domain from.
 SAMPLE = 2000
-FEATURES = 1 << 16
+FEATURES = 1 << 17
+#: Weight of the L1 penalty, which leaves a domain's few telling words.
+PENALTY = 0.003
 KEEP = 0.02
 #: Rounds end when no domain's share moves by more than this, or after ``ROUNDS``.
 TOLERANCE, ROUNDS = 1e-4, 60
@@ -66,7 +68,7 @@ def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Dat
         HashingTF(inputCol="_words", outputCol="_features", numFeatures=FEATURES, binary=True),
         LogisticRegression(
             featuresCol="_features", labelCol="_label", weightCol="_weight", probabilityCol="_vector",
-            predictionCol="_best", rawPredictionCol="_raw", family="multinomial", regParam=1e-4, maxIter=30,
+            predictionCol="_best", rawPredictionCol="_raw", family="multinomial", regParam=PENALTY, elasticNetParam=1.0, maxIter=40,
         ),
     ]
     model = Pipeline(stages=steps).fit(sample)

@@ -289,6 +289,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group.
+
+    Of rows that share an id one stays, and of rows without an id and with equal text.
+    """
+    gone = near_duplicates(docs).where("NOT kept").select("doc_id")
+    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy(F.lit(0))
+    left = docs.join(gone, "doc_id", "left_anti").withColumn("_nth", F.row_number().over(same))
+    return left.where("_nth = 1").select(docs.columns)
+
+
 def near_duplicate_documents(spark, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table on shingles of four words."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), width=4)
