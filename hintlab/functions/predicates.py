@@ -68,11 +68,8 @@ def log_position(seq: str | Column = "seq", event_id: str | Column = "event_id")
 
     Packing both longs into one DECIMAL(38,0) keeps ``min_by``/``max_by`` on a
     primitive ordering, so Spark plans them as a hash aggregate with a map-side
-    partial step instead of a sort aggregate.  The packing is exact for
-    ``|seq| < 5.4e18``.
+    partial step instead of a sort aggregate.  The packing is exact for every
+    ``seq`` and every non-negative ``event_id``.
     """
-    two_64 = F.expr("CAST(18446744073709551616 AS DECIMAL(38,0))")
-    two_63 = F.expr("CAST(9223372036854775808 AS DECIMAL(38,0))")
-    return _col(seq).cast("decimal(38,0)") * two_64 + (
-        _col(event_id).cast("decimal(38,0)") + two_63
-    )
+    two_63 = F.expr("CAST(9223372036854775808 AS DECIMAL(19,0))")
+    return (_col(seq).cast("decimal(19,0)") * two_63).cast("decimal(38,0)") + _col(event_id)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
-DURATION_PATTERN = r"^(?:(-?[0-9]+) days?, )?([0-9]+):([0-9]{2}):([0-9]{2})$"
+DURATION_PATTERN = r"^(?:(-?[0-9]+) days?, )?([0-9]+):([0-9]{2}):([0-9]{2})\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -20,12 +20,12 @@ def _col(c: str | Column) -> Column:
 
 def parse_timestamp(text: str | Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to TIMESTAMP_NTZ; NULL when it does not parse."""
-    return F.try_to_timestamp(_col(text), F.lit(TIMESTAMP_PATTERN)).cast("timestamp_ntz")
+    return F.when(_col(text).rlike(TIMESTAMP_TEXT), _col(text).try_cast("timestamp_ntz"))
 
 
 def format_timestamp(ts: str | Column) -> Column:
     """TIMESTAMP_NTZ to ``yyyy-MM-dd HH:mm:ss`` text."""
-    return F.date_format(_col(ts), TIMESTAMP_PATTERN)
+    return F.substring(_col(ts).cast("string"), 1, 19)
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hintlab.operators.keys import STUDENT
 from hintlab.operators.solve_times import in_range
-from hintlab.operators.timeline import solved_timelines
+from hintlab.operators.timeline import solved_durations
 
 # HyperLogLog++ relative standard deviation; 5% is the allowed error, so 1%
 # keeps every week well inside it.
@@ -29,7 +29,7 @@ def approx_distinct_students(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
 
 def approx_duration_quantiles(log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per cohort: exact count and approximate median and 90th percentile of in-range durations."""
-    solved = solved_timelines(log).where(in_range())
+    solved = solved_durations(log).where(in_range())
     q = F.percentile_approx("length_s", [0.5, 0.9], accuracy)
     out = solved.groupBy("cohort").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return out.select(

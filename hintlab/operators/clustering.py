@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hintlab.functions.timeutil import ratio
+from hintlab.operators.ranking import global_rank
 
 TOLERANCE = 1e-9
 ROOT = "R"
@@ -87,7 +88,7 @@ def label_column(tol: float = TOLERANCE) -> Column:
     return (
         F.when(values_match(sol, att, tol), F.lit(CORRECT_LABEL))
         .when(((sol > 0) & (att < 0)) | ((sol < 0) & (att > 0)), F.lit("Wrong_Sign"))
-        .when(F.col("attempt").rlike("^[0-9]+$"), F.lit("Digits"))
+        .when(F.col("attempt").rlike(r"^[0-9]+\z"), F.lit("Digits"))
         .when(_is_whole(sol, tol) & att.isNotNull() & ~_is_whole(att, tol), F.lit("Fraction"))
         .when(F.size(paths) > 0, F.concat(F.lit("["), F.array_join(paths, ", "), F.lit("]")))
     )
@@ -106,12 +107,8 @@ def build_clusters(submissions: DataFrame, tol: float = TOLERANCE) -> DataFrame:
         "week", "problem", "part", label_column(tol).alias("label"),
         "submission_id", "username", "solution", "attempt", "ts",
     ).where(F.col("label").isNotNull())
-    by_cluster = Window.partitionBy(*CLUSTER_KEY)
-    return labelled.select(
-        *labelled.columns,
-        F.row_number().over(by_cluster.orderBy("ts", "submission_id")).alias("pos"),
-        F.count(F.lit(1)).over(by_cluster).alias("cluster_size"),
-    )
+    ranked = global_rank(labelled, ["ts", "submission_id"], "pos", CLUSTER_KEY, "cluster_size")
+    return ranked.withColumn("pos", F.col("pos").cast("int"))
 
 
 def write_clusters(clusters: DataFrame, path: str) -> None:

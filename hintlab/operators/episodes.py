@@ -74,7 +74,7 @@ def episode_anchors(log: DataFrame) -> DataFrame:
 def _attempt_anchors(recs: DataFrame) -> DataFrame:
     """Per episode: cohort, start time and end time; only episodes with both."""
     pos = log_position()
-    first_ts = {kind: F.min_by("ts", F.when(pred(), pos)) for kind, pred in ANCHOR_KINDS}
+    first_ts = {kind: F.min_by("ts", F.when(F.col(f"is_{kind}"), pos)) for kind, _ in ANCHOR_KINDS}
     hinted = F.bool_or("is_hint")
     anchors = recs.groupBy("episode").agg(
         F.when(hinted, F.lit("hint")).otherwise(F.lit("no_hint")).alias("cohort"),
@@ -86,16 +86,22 @@ def _attempt_anchors(recs: DataFrame) -> DataFrame:
 
 def events_between_anchors(log: DataFrame) -> DataFrame:
     """The records the attempts report counts, each with its episode's cohort."""
-    recs = with_flags(
-        distinct_records(log, [*EPISODE, "event_id", "seq", "ts", "answer", "score"])
-    ).withColumn("episode", key_struct(EPISODE))
+    flags = ("is_hint", "is_submission", "is_wrong", "is_correct")
+    recs = distinct_records(with_flags(log), [*EPISODE, "event_id", "seq", "ts", *flags]).withColumn(
+        "episode", key_struct(EPISODE)
+    )
     anchors = _attempt_anchors(recs)
     counted = (
         recs.select("episode", "event_id", "ts", "is_submission")
         .join(anchors, "episode")
+        # Inside coalesce() the test isn't pushed to one side of the join, so both sides
+        # share one scan and one removal of replays.
         .where(
-            F.col("ts").between(F.col("start_ts"), F.col("end_ts"))
-            & ((F.col("cohort") == "no_hint") | F.col("is_submission"))
+            F.coalesce(
+                F.col("ts").between(F.col("start_ts"), F.col("end_ts"))
+                & ((F.col("cohort") == "no_hint") | F.col("is_submission")),
+                F.lit(False),
+            )
         )
     )
     return counted.select("event_id", "episode", "cohort", "ts")

@@ -1,10 +1,9 @@
-"""Distributed global ranking.
+"""Distributed row numbers.
 
-``row_number()`` over a window without a partition moves every row into one
-task.  ``global_rank`` instead range-partitions the rows by the sort key, numbers
-rows inside each partition, and adds the row count of all earlier partitions.
-The per-partition counts form a table with one row per partition, so it is
-small by construction and safe to broadcast.
+``row_number()`` over one large group sorts all of it in one task. ``global_rank``
+cuts the order into buckets at split points taken from the rows themselves. A row's
+bucket depends on its own values only, so counting and ranking agree however Spark
+partitions them. Rows are numbered within their bucket, after the rows of all lower ones.
 """
 
 from __future__ import annotations
@@ -14,29 +13,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Split points; the largest bucket holds a few times one part in so many of the rows.
+SPLITS = 200
 
-def global_rank(df: DataFrame, order: Sequence[str], name: str = "rank") -> DataFrame:
-    """Adds a 1-based ``name`` column: the row's position in ascending ``order``.
 
-    NULLs sort first, as in an ascending SQL sort.  ``order`` must be a total
-    order on the rows (ties get arbitrary but distinct positions).
+def global_rank(
+    df: DataFrame, order: Sequence[str], name: str = "rank", by: Sequence[str] = (), size: str | None = None
+) -> DataFrame:
+    """Adds a 1-based ``name``: the row's position in ascending ``order``, within ``by`` if given.
+
+    NULLs sort first. ``order`` must be a total order on the rows of a group; ties get
+    distinct positions. ``size`` names a column for the number of rows in the group.
     """
-    keys = [F.col(c).asc_nulls_first() for c in order]
-    sorted_df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    tagged = sorted_df.withColumns(
-        {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
-    )
-    # monotonically_increasing_id puts the partition id in the upper 31 bits and
-    # the row index within the partition in the lower 33.
-    tagged = tagged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    key = F.struct(*order)
+    points = df.select(key.alias("_key")).orderBy(F.xxhash64("_key"), "_key").limit(SPLITS)
+    splits = points.agg(F.sort_array(F.collect_set("_key")).alias("_splits"))  # one row
+    bucket = F.size(F.filter("_splits", lambda point: point <= key))
+    tagged = df.crossJoin(F.broadcast(splits)).withColumn("_bucket", bucket).drop("_splits")
+    counts = tagged.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*by)
     offsets = counts.select(
-        "_pid",
-        (
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-        ).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    ranked = tagged.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long")).drop(
-        "_pid", "_mid", "_local", "_offset"
+        *(F.col(c).alias(f"_by_{c}") for c in by),
+        F.col("_bucket").alias("_of"),
+        (F.sum("_n").over(group.orderBy("_bucket")) - F.col("_n")).alias("_offset"),
+        F.sum("_n").over(group).alias("_size"),
     )
+    same = F.col("_bucket") == F.col("_of")
+    for c in by:
+        same &= F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    inside = Window.partitionBy(*by, "_bucket").orderBy(*(F.col(c).asc_nulls_first() for c in order))
+    ranked = tagged.withColumn("_local", F.row_number().over(inside)).join(offsets, same)
+    added = {name: (F.col("_offset") + F.col("_local")).cast("long")} | ({size: F.col("_size")} if size else {})
+    return ranked.withColumns(added).select(*df.columns, *added)

@@ -17,7 +17,7 @@ from hintlab.functions.timeutil import format_duration, format_timestamp, ratio
 from hintlab.operators.keys import TIMELINE
 from hintlab.operators.ranking import global_rank
 from hintlab.operators.sql_common import duration_report_sql, solved_timelines_sql
-from hintlab.operators.timeline import ORIGIN, solved_timelines
+from hintlab.operators.timeline import ORIGIN, solved_durations, solved_timelines
 
 BUCKETS = (
     ("0_300", 0, 300),
@@ -69,7 +69,7 @@ def time_to_solve_report(
     origin: str = ORIGIN,
 ) -> DataFrame:
     """Histogram, shares and mean of time to solve, hinted against unhinted timelines."""
-    return duration_report(solved_timelines(log, anchor, rebase, origin), by)
+    return duration_report(solved_durations(log, anchor, rebase, origin), by)
 
 
 def hinted_solve_times(log: DataFrame, anchor: str = "latest") -> DataFrame:
@@ -129,8 +129,8 @@ WITHOUT_HINT_EXPORT_COLUMNS = [
 
 
 def write_results_json(table: DataFrame, path: str) -> None:
-    """Writes a result table as JSON Lines; a rerun replaces the output."""
-    table.write.mode("overwrite").json(path)
+    """Writes a result table as JSON Lines with every field, NULL or not; a rerun replaces it."""
+    table.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
 def export_solve_times(table: DataFrame, hint_path: str, without_hint_path: str) -> None:
@@ -149,10 +149,9 @@ def size_matched_mean(log: DataFrame) -> DataFrame:
     """Mean in-range time to solve, with the unhinted cohort cut to the hinted size.
 
     The unhinted rows kept are the first ``h`` in key order, ``h`` being the
-    number of in-range hinted timelines.  The rank is computed by a range
-    partitioned global sort, never in a single task.
+    number of in-range hinted timelines.
     """
-    s = solved_timelines(log).where(in_range()).select(*TIMELINE, "cohort", "length_s")
+    s = solved_durations(log).where(in_range())
     hint = s.where(F.col("cohort") == "hint")
     h = hint.agg(F.count(F.lit(1)).alias("h"))
     ranked = global_rank(s.where(F.col("cohort") == "no_hint"), TIMELINE, "rank")
@@ -167,7 +166,7 @@ def preview_results(log: DataFrame, n: int = 100) -> DataFrame:
     """The first ``n`` in-range solve times of each cohort, in key order."""
     from pyspark.sql import Window
 
-    s = solved_timelines(log).where(in_range())
+    s = solved_durations(log).where(in_range())
     w = Window.partitionBy("cohort").orderBy(*[F.col(c).asc_nulls_first() for c in TIMELINE])
     ranked = s.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(

@@ -133,16 +133,46 @@ def solved_timelines(
     return solved.withColumn("length_s", seconds_between(F.col("start.ts"), F.col("end.ts")))
 
 
+def timeline_times(
+    log: DataFrame, modes: tuple[str, ...] = ("latest",), rebase: bool = True, origin: str = ORIGIN
+) -> DataFrame:
+    """Per timeline: cohort and, per mode, the times of its start and end anchors.
+
+    As ``timeline_events``, but without the events' texts, so that only times are
+    read, shuffled and compared.
+    """
+    picks = {f"{mode}_{kind}": (F.max if mode == "latest" else F.min, test) for mode in modes for kind, test in KINDS}
+    episodes = log.where(F.col("ts").isNotNull()).groupBy(*EPISODE).agg(
+        F.bool_or(is_hint()).alias("hinted"),
+        F.min_by("ts", log_position()).alias("first_ts"),
+        *(pick(F.when(test(), F.col("ts"))).alias(name) for name, (pick, test) in picks.items()),
+    )
+    moved = {name: _shift(F.col(name), F.col("first_ts"), origin) if rebase else F.col(name) for name in picks}
+    timelines = episodes.groupBy(*TIMELINE).agg(
+        F.bool_or("hinted").alias("hinted"), *(pick(moved[name]).alias(name) for name, (pick, _) in picks.items())
+    )
+    hinted = F.coalesce("hinted", F.lit(False))
+    times = []
+    for mode in modes:
+        start = F.when(hinted, F.col(f"{mode}_hint")).otherwise(F.col(f"{mode}_wrong"))
+        times += [start.alias(f"{mode}_start_ts"), F.col(f"{mode}_correct").alias(f"{mode}_correct_ts")]
+    return timelines.select(*TIMELINE, F.when(hinted, "hint").otherwise("no_hint").alias("cohort"), *times)
+
+
+def solved_durations(
+    log: DataFrame, anchor: str = "latest", rebase: bool = True, origin: str = ORIGIN
+) -> DataFrame:
+    """Key, cohort and ``length_s`` of the timelines that have both anchors."""
+    if anchor not in ("latest", "earliest"):
+        raise ValueError("anchor must be 'latest' or 'earliest'")
+    times = timeline_times(log, (anchor,), rebase, origin)
+    length = seconds_between(f"{anchor}_start_ts", f"{anchor}_correct_ts").alias("length_s")
+    return times.select(*TIMELINE, "cohort", length).where(F.col("length_s").isNotNull())
+
+
 def timeline_anchors(log: DataFrame, origin: str = ORIGIN) -> DataFrame:
     """Per timeline: rebased times of the latest and earliest start and correct events."""
-    t = timeline_events(log, ("latest", "earliest"), True, origin)
-    hinted = F.col("cohort") == "hint"
-    cols = []
-    for mode in ("latest", "earliest"):
-        start = F.when(hinted, F.col(f"{mode}_hint.ts")).otherwise(F.col(f"{mode}_wrong.ts"))
-        cols.append(start.alias(f"{mode}_start_ts"))
-        cols.append(F.col(f"{mode}_correct.ts").alias(f"{mode}_correct_ts"))
-    return t.select(*TIMELINE, "cohort", *cols)
+    return timeline_times(log, ("latest", "earliest"), True, origin)
 
 
 def student_timeline(log: DataFrame, origin: str = ORIGIN) -> DataFrame:

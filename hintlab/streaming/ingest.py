@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -76,7 +77,10 @@ def merge_days(log: DataFrame, days: list[str], table: str, done: str) -> None:
     spark = log.sparkSession
     day = F.to_date("received_at")
     wanted = [F.lit(d).cast("date") for d in days]
-    records = distinct_records(log.where(day.isin(*wanted))).withColumn("day", day)
+    # The range on received_at itself reaches the Parquet scan; the days then narrow it.
+    first, last = (F.lit(d).cast("timestamp_ntz") for d in (min(days), max(days)))
+    near = F.col("received_at").between(first, F.timestamp_add("DAY", F.lit(1), last))
+    records = distinct_records(log.where(near & day.isin(*wanted))).withColumn("day", day)
     partials = records.groupBy("day", *EPISODE).agg(*_day_partials_aggs())
     (
         partials.write.mode("overwrite")
@@ -103,8 +107,10 @@ def done_days(spark: SparkSession, done: str) -> list[str]:
     """The days already merged (a small list: one entry per calendar day)."""
     try:
         rows = spark.read.parquet(done).select("day").distinct().collect()
-    except Exception:
-        return []
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":  # no day is done yet
+            return []
+        raise
     return sorted(str(r.day) for r in rows)
 
 

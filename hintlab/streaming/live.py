@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -29,7 +29,9 @@ from hintlab.streaming.sources import latest_rows, write_batch
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STUCK_HINTS = 3
-HOUR_CLOSE_DELAY = "2 hours"
+# A record may arrive two hours after its hour has ended, when records of the next hour
+# but two are already there; one second more keeps the hour open until then.
+HOUR_CLOSE_DELAY = "3 hours 1 second"
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -117,17 +119,23 @@ def read_stuck_students(spark: SparkSession, alerts: str, min_hints: int = STUCK
     return stuck.select(*EPISODE, "hints", "records", "last_ts")
 
 
+def hour_start(ts: str) -> Column:
+    """The full hour at or before a wall-clock time, whatever the session's time zone."""
+    return F.timestamp_add("HOUR", F.hour(ts), F.to_date(ts).cast("timestamp_ntz"))
+
+
 def hourly_submissions_watermarked(
     stream: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Hourly event-time counts, each hour emitted once when it closes.
 
     A record counts only if it was received within two hours after its hour
-    ended; the watermark on ``ts`` closes each hour two hours after its end.
+    ended. The watermark runs on the end of each record's hour, so that no record
+    that counts is ever too late for it.
     """
-    # Watermarks need an instant (TIMESTAMP); the wall-clock ts is read as UTC.
+    # Watermarks need an instant (TIMESTAMP); the wall-clock time is read as UTC.
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("ts")))
+    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, hour_start("ts")) + 3_600_000_000)
     timed = (
         stream.where(F.col("ts").isNotNull())
         .withColumn("event_time", instant)
@@ -138,18 +146,17 @@ def hourly_submissions_watermarked(
     def wall_clock(c):
         return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch)
 
-    on_time = unique.withColumn("hour", F.window("event_time", "1 hour")).where(
-        F.col("received_at")
-        <= F.timestamp_add("HOUR", F.lit(2), wall_clock(F.col("hour.end")))
+    on_time = unique.where(
+        F.col("received_at") <= F.timestamp_add("HOUR", F.lit(2), wall_clock(F.col("event_time")))
     )
-    counts = on_time.groupBy("hour").agg(
+    counts = on_time.groupBy("event_time").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(is_submission()).alias("submissions"),
         F.count_if(is_hint()).alias("hints"),
     )
     flat = counts.select(
-        wall_clock(F.col("hour.start")).alias("window_start"),
-        wall_clock(F.col("hour.end")).alias("window_end"),
+        F.timestamp_add("HOUR", F.lit(-1), wall_clock(F.col("event_time"))).alias("window_start"),
+        wall_clock(F.col("event_time")).alias("window_end"),
         "records", "submissions", "hints",
     )
     writer = (
@@ -168,7 +175,7 @@ def hourly_counts(log: DataFrame) -> DataFrame:
     passes them); ``final_hourly_counts`` reports those from this batch form.
     """
     recs = log.where(F.col("ts").isNotNull()).dropDuplicates(["event_id"])
-    start = F.date_trunc("hour", F.col("ts"))
+    start = hour_start("ts")
     end = F.timestamp_add("HOUR", F.lit(1), start)
     on_time = recs.withColumns({"window_start": start, "window_end": end}).where(
         F.col("received_at") <= F.timestamp_add("HOUR", F.lit(2), F.col("window_end"))

@@ -9,8 +9,6 @@ its earlier partial output instead of adding to it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +16,11 @@ from hintlab import schema
 
 
 def watch_path(path: str) -> str:
-    """A file stream source watches a folder or a glob; a single file becomes a one-file glob."""
-    if os.path.isfile(path) and not path.endswith("]"):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    """``path`` as a glob that matches it alone, since streams can't watch a single file.
+
+    A glob also matches a folder, so files and folders are read alike on any storage.
+    """
+    return path if path.endswith(("]", "*", "}")) else f"{path[:-1]}[{path[-1]}]"
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
