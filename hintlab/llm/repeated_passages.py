@@ -237,7 +237,8 @@ def repeated_passages(docs: DataFrame, length: int = 400, into: str = "repeats")
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     texts = keyed.select(F.col("_row").alias("row"), "text").where(F.octet_length("text") >= length)
     found = saved(anchor_table(texts, length), "anchors")
-    twice = found.groupBy("head").count().where("count > 1").select("head")
+    # Written first, so that the join is free to split a passage that very many share.
+    twice = saved(found.groupBy("head").count().where("count > 1").select("head"), "repeated-heads")
     places = found.join(twice, "head").groupBy("row").agg(F.sort_array(F.collect_set("place")).alias("places"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = repeated_spans(suffix_runs(texts.join(places, "row"), length, parts), length)
