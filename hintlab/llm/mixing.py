@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ from hintlab.llm.tables import saved
 
 #: Labelled documents to learn each domain from.
 SAMPLE = 2000
-FEATURES = 1 << 17
+#: The sample's most frequent words, which the classifier looks at.
+VOCABULARY = 20_000
 #: Weight of the L1 penalty, which leaves a domain's few telling words.
 PENALTY = 0.003
 KEEP = 0.02
@@ -39,20 +40,24 @@ def with_words(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_words", words)
 
 
+def one_domain(docs: DataFrame, only: int, domains: int) -> DataFrame:
+    shares = F.array(*(F.lit(float(k == only)) for k in range(domains)))
+    return with_words(docs).withColumns({"_shares": shares, "_tokens": F.size("_words")}).drop("_words")
+
+
 def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
     """``docs`` with ``_shares``, the probability of each of ``domains``, and ``_tokens``.
 
     ``labels(doc_id, domain)``: at most ``SAMPLE`` documents of each domain are learned
     from, chosen by a hash of their id and weighted by how common their domain is. With
-    fewer than two labelled domains, all documents belong to that one, or the first.
+    fewer than two labelled domains, all documents belong to that one, or the first; if no
+    labelled document has words, to the most common one.
     """
     number = F.array_position(F.lit(domains), F.col("domain")) - 1
     known = labels.where("doc_id IS NOT NULL").select("doc_id", number.cast("double").alias("_label")).where("_label >= 0")
     counts = {r[0]: r[1] for r in known.groupBy("_label").count().collect()}  # one row a domain
     if len(counts) < 2:
-        only = int(next(iter(counts), 0))
-        shares = F.array(*(F.lit(float(k == only)) for k in range(len(domains))))
-        return with_words(docs).withColumns({"_shares": shares, "_tokens": F.size("_words")}).drop("_words")
+        return one_domain(docs, int(next(iter(counts), 0)), len(domains))
     picks = [
         known.where(F.col("_label") == k)
         .orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -64,8 +69,10 @@ def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Dat
     for pick in picks[1:]:
         chosen = chosen.union(pick)
     sample = saved(with_words(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).drop("text"), "mixing-sample")
+    if sample.where(F.size("_words") > 0).isEmpty():
+        return one_domain(docs, int(max(counts, key=counts.get)), len(domains))
     steps = [
-        HashingTF(inputCol="_words", outputCol="_features", numFeatures=FEATURES, binary=True),
+        CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=VOCABULARY, binary=True),
         LogisticRegression(
             featuresCol="_features", labelCol="_label", weightCol="_weight", probabilityCol="_vector",
             predictionCol="_best", rawPredictionCol="_raw", family="multinomial", regParam=PENALTY, elasticNetParam=1.0, maxIter=40,
@@ -93,11 +100,17 @@ def fit_rates(shares: DataFrame, targets: dict[str, float]) -> Column:
     scale = [1 / max(x, 1e-6) for x in natural]
 
     step = 1 / (1 + KEEP)
+    misses: list[list[float]] = []
     rate, reached = F.lit(1.0), natural
-    for _ in range(ROUNDS):
-        miss = [(reached[k] - goal[k]) * scale[k] for k in n]
+
+    def move(rate: Column, miss: Column) -> Column:
         pull = sum((part[k] * miss[k] for k in n), F.lit(-KEEP))
-        rate = F.greatest(F.lit(0.0), (1 - step * KEEP) * rate - step * pull)
+        return F.greatest(F.lit(0.0), (1 - step * KEEP) * rate - step * pull)
+
+    for _ in range(ROUNDS):
+        # A document's rate follows from all misses so far, so no rates are stored.
+        misses.append([(reached[k] - goal[k]) * scale[k] for k in n])
+        rate = F.aggregate(F.lit(misses), F.lit(1.0), move)
         row = shares.agg(*(F.coalesce(F.sum(part[k] * weight * rate), F.lit(0.0)) for k in n)).first()
         before, reached = reached, [x / total for x in row]
         if max(abs(a - b) for a, b in zip(before, reached)) < TOLERANCE:
