@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hintlab.functions.timeutil import parse_duration
 from hintlab.operators import solve_times, timeline
+from hintlab.sources.attempt_log import distinct_records
 from hintlab.sources.tables import read_table
 
 
@@ -54,3 +57,25 @@ def timeline_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.student_timeline(_log(spark, data_dir))
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opens ``student``, ``hint`` and ``without_hint`` to SQL and reports what they hold.
+
+    ``student`` is the log without replays; the other two are the solve-time tables.
+    """
+    log = _log(spark, data_dir)
+    end = {"student_id": "id", "correct_ts": "first_correct_timestamp", "length_text": "length"}
+    views = {
+        "student": distinct_records(log).withColumnsRenamed({"student_id": "id", "ts": "timestamp"}),
+        "hint": solve_times.hinted_solve_times(log).withColumnsRenamed(end | {"hint_ts": "hint_timestamp"}),
+        "without_hint": solve_times.unhinted_solve_times(log).withColumnsRenamed(
+            end | {"wrong_ts": "first_wrong_timestamp"}
+        ),
+    }
+    rows = []
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+        length = F.lit(None).cast("long") if name == "student" else F.count_if(parse_duration("length").between(0, 3599))
+        rows.append(spark.table(name).agg(F.count("*").alias("n_rows"), length.alias("in_range")).select(F.lit(name).alias("view"), "*"))
+    return rows[0].union(rows[1]).union(rows[2])

@@ -14,6 +14,7 @@ from hintlab.functions.predicates import log_position
 from hintlab.operators.activity import study_sessions
 from hintlab.operators.ranking import global_rank
 from hintlab.operators.solve_times import write_results_json
+from hintlab.plans import solve_times as solve_time_jobs
 from hintlab.schema import ATTEMPT_LOG
 from hintlab.streaming import live
 from hintlab.streaming.sources import read_log_stream
@@ -104,3 +105,14 @@ def test_exported_lines_have_every_key(spark, tmp_path):
     write_results_json(spark.createDataFrame([("1", None)], "id string, username string"), f"{tmp_path}/x")
     lines = [line for f in Path(f"{tmp_path}/x").glob("part-*") for line in f.read_text().splitlines()]
     assert [json.loads(line) for line in lines] == [{"id": "1", "username": None}]
+
+
+def test_views_hold_what_the_report_counts(spark, small_dir):
+    views = {r.view: r for r in solve_time_jobs.register_views(spark, small_dir).collect()}
+    report = {r.cohort: r for r in solve_time_jobs.time_to_solve_report(spark, small_dir).collect()}
+    for view, cohort in (("hint", "hint"), ("without_hint", "no_hint")):
+        assert (views[view].n_rows, views[view].in_range) == (report[cohort].timelines, report[cohort].n_in_range)
+    assert spark.sql("SELECT id, username, timestamp, attempt, score, answer FROM student").count() == views["student"].n_rows
+    assert views["student"].in_range is None
+    spark.sql("SELECT id, username, hint_timestamp, hint_content, wrong_attempt, answer, first_correct_timestamp, length FROM hint")
+    spark.sql("SELECT id, username, first_wrong_timestamp, wrong_attempt, answer, first_correct_timestamp, length FROM without_hint")
