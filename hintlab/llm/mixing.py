@@ -77,7 +77,7 @@ def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Dat
             featuresCol="_features", labelCol="_label", weightCol="_weight", probabilityCol="_vector",
             predictionCol="_best", rawPredictionCol="_raw", family="multinomial", regParam=PENALTY, elasticNetParam=1.0, maxIter=40,
         ),
-    ]
+    ]
     model = Pipeline(stages=steps).fit(sample)
     shares = vector_to_array("_vector")
     if max(counts) + 1 < len(domains):

@@ -50,7 +50,7 @@ def capture_records(page: dict, date: str) -> Iterator[str]:
     yield record(
         "revisit" if revisit else "response", name, head if revisit else head + payload,
         "application/http; msgtype=response", date, Target_URI=uri, Payload_Digest=digest, **more,
-    )
+    )
     ask = b"GET / HTTP/1.1\r\n\r\n"
     yield record("request", name[:-1] + ":request>", ask, "application/http; msgtype=request", date, Concurrent_To=name, Target_URI=uri)
     page_id = page["key"]["page_id"]
