@@ -89,7 +89,7 @@ def test_late_records_count_however_files_arrive(spark, tmp_path):
     rows = [
         event(1, at(10, 5)), event(2, at(12, 50)), event(3, at(10, 10), at(12, 55)), event(4, at(10, 20), at(13, 1)),
         event(5, at(13, 5)), event(6, at(20, 0)), event(7, at(23, 0)),
-    ]
+    ]
     for row in rows:
         log_frame(spark, [row]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
     stream = read_log_stream(spark, f"{tmp_path}/log", max_files_per_trigger=1)
