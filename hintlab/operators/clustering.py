@@ -174,7 +174,7 @@ agg AS (
 SELECT x.submission_id, coalesce(agg.matches, []) AS matches
 FROM submissions x LEFT JOIN agg ON x.submission_id = agg.submission_id"""
 
-_LABEL_CTES = f"""{_MATCH_CTES},
+LABEL_CTES = f"""{_MATCH_CTES},
 paths AS (
   SELECT submission_id, '[' || string_agg('''' || path || '''', ', ' ORDER BY path COLLATE "binary") || ']'
     AS printed
@@ -195,21 +195,21 @@ labels AS (
     ELSE p.printed END AS label
   FROM roots r LEFT JOIN paths p ON r.submission_id = p.submission_id)"""
 
-LABEL_ATTEMPTS_SQL = f"""WITH {_LABEL_CTES}
+LABEL_ATTEMPTS_SQL = f"""WITH {LABEL_CTES}
 SELECT submission_id, week, problem, part, label FROM labels"""
 
-BUILD_CLUSTERS_SQL = f"""WITH {_LABEL_CTES}
+BUILD_CLUSTERS_SQL = f"""WITH {LABEL_CTES}
 SELECT week, problem, part, label, submission_id, username, solution, attempt, ts,
   row_number() OVER (PARTITION BY week, problem, part, label ORDER BY ts, submission_id)::INTEGER AS pos,
   count(*) OVER (PARTITION BY week, problem, part, label)::BIGINT AS cluster_size
 FROM labels WHERE label IS NOT NULL"""
 
-LABEL_DISTRIBUTION_SQL = f"""WITH {_LABEL_CTES}
+LABEL_DISTRIBUTION_SQL = f"""WITH {LABEL_CTES}
 SELECT week, problem, part, label, count(*)::BIGINT AS submissions,
   count(*) / sum(count(*)) OVER (PARTITION BY week, problem, part) AS share
 FROM labels GROUP BY week, problem, part, label"""
 
-STUDENT_LABEL_PROFILE_SQL = f"""WITH {_LABEL_CTES}
+STUDENT_LABEL_PROFILE_SQL = f"""WITH {LABEL_CTES}
 SELECT username, count(*)::BIGINT AS submissions,
   count(*) FILTER (WHERE label = '[''R'']')::BIGINT AS correct,
   count(*) FILTER (WHERE label IS NOT NULL AND label <> '[''R'']'

@@ -42,7 +42,7 @@ def _origin(origin: str) -> Column:
     return F.lit(origin).cast("timestamp_ntz")
 
 
-def _shift(ts: Column, first_ts: Column, origin: str) -> Column:
+def shift(ts: Column, first_ts: Column, origin: str) -> Column:
     """``origin + (ts - first_ts)``, exact to the microsecond."""
     return F.timestamp_add(
         "MICROSECOND", F.timestamp_diff("MICROSECOND", first_ts, ts), _origin(origin)
@@ -58,7 +58,7 @@ def rebase_timestamps(log: DataFrame, origin: str = ORIGIN) -> DataFrame:
     )
     first = recs.groupBy("episode").agg(F.min_by("ts", log_position()).alias("first_ts"))
     return recs.join(first, "episode").select(
-        "event_id", "ts", _shift(F.col("ts"), F.col("first_ts"), origin).alias("rebased_ts"),
+        "event_id", "ts", shift(F.col("ts"), F.col("first_ts"), origin).alias("rebased_ts"),
         "episode", "seq",
     )
 
@@ -80,7 +80,7 @@ def _episode_candidates(log: DataFrame, modes: tuple[str, ...]) -> DataFrame:
 
 def _rebased_event(name: str, rebase: bool, origin: str) -> Column:
     e = F.col(name)
-    ts = _shift(e["ts"], F.col("first_ts"), origin) if rebase else e["ts"]
+    ts = shift(e["ts"], F.col("first_ts"), origin) if rebase else e["ts"]
     return F.when(
         e.isNotNull(),
         F.struct(
@@ -147,7 +147,7 @@ def timeline_times(
         F.min_by("ts", log_position()).alias("first_ts"),
         *(pick(F.when(test(), F.col("ts"))).alias(name) for name, (pick, test) in picks.items()),
     )
-    moved = {name: _shift(F.col(name), F.col("first_ts"), origin) if rebase else F.col(name) for name in picks}
+    moved = {name: shift(F.col(name), F.col("first_ts"), origin) if rebase else F.col(name) for name in picks}
     timelines = episodes.groupBy(*TIMELINE).agg(
         F.bool_or("hinted").alias("hinted"), *(pick(moved[name]).alias(name) for name, (pick, _) in picks.items())
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hintlab.operators import clustering
+from hintlab.operators import clustering, mistakes
 from hintlab.session import new_run_dir
 from hintlab.sources import clusters
 from hintlab.sources.tables import read_table
@@ -66,3 +66,11 @@ def list_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.cluster_sizes(_export(spark, data_dir))
+
+
+def mistake_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mistakes.mistake_transitions(_subs(spark, data_dir))
+
+
+def cluster_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mistakes.cluster_label_audit(_export(spark, data_dir), _subs(spark, data_dir))
