@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hintlab.functions.predicates import is_correct, is_hint
 from hintlab.operators.keys import EPISODE
 from hintlab.sources import attempt_dump
 from hintlab.sources.attempt_log import distinct_records
-from hintlab.streaming.live import EPISODE_STATE_COLUMNS
-from hintlab.streaming.sources import write_batch
+from hintlab.streaming.live import episode_status
+from hintlab.streaming.sources import latest_rows, write_batch
 
 
 def incremental_dump_ingest(
@@ -51,56 +50,54 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     return spark.read.parquet(quarantine).drop("batch_id")
 
 
-def _day_partials_aggs():
-    return (
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(is_hint()).alias("hints"),
-        F.min("ts").alias("first_ts"),
-        F.min(F.when(is_correct(), F.col("ts"))).alias("first_correct_ts"),
-        F.bool_or(is_correct()).alias("solved"),
-        F.max("received_at").alias("last_received_at"),
-    )
+STATUS = {
+    "records": F.sum, "hints": F.sum, "first_ts": F.min, "first_correct_ts": F.min, "solved": F.bool_or, "last_received_at": F.max,
+}
+
+
+def days_of(log: DataFrame) -> list[str]:
+    """The calendar days of ``received_at``, in order (one entry a day)."""
+    days = log.select(F.to_date("received_at").alias("day")).distinct().collect()
+    return sorted(str(r.day) for r in days)
 
 
 def merge_days(log: DataFrame, days: list[str], table: str, done: str) -> None:
-    """Merges the given ``received_at`` calendar days into the per-episode table.
-
-    Copies of a record are identical, so all copies share a ``received_at``
-    day; removing them within the day removes them for good.  Each day's
-    per-episode partial counts replace that day's partition (so rerunning a
-    day changes nothing), and the days are then recorded as done.  Several
-    pending days are merged in one distributed pass, each into its own
-    partition.
+    """Merges the records received on ``days`` into the per-episode table, in date order.
+
+    The table is keyed by episode and kept by day: a day's partition holds the merged row
+    of every episode that changed on it, and the newest row of an episode counts. ``days``
+    must be the last ones of the table, since each row builds on the earlier ones. Merging
+    them again starts from the row before them, so it changes nothing. The days are then
+    recorded as done.
+
+    Copies of a record share their ``received_at``, so removing them within a day removes
+    them for good.
     """
     if not days:
         return
     spark = log.sparkSession
-    day = F.to_date("received_at")
-    wanted = [F.lit(d).cast("date") for d in days]
-    # The range on received_at itself reaches the Parquet scan; the days then narrow it.
+    # The range on received_at itself reaches the Parquet scan.
     first, last = (F.lit(d).cast("timestamp_ntz") for d in (min(days), max(days)))
-    near = F.col("received_at").between(first, F.timestamp_add("DAY", F.lit(1), last))
-    records = distinct_records(log.where(near & day.isin(*wanted))).withColumn("day", day)
-    partials = records.groupBy("day", *EPISODE).agg(*_day_partials_aggs())
-    (
-        partials.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(table)
-    )
+    near = (F.col("received_at") >= first) & (F.col("received_at") < F.timestamp_add("DAY", F.lit(1), last))
+    records = distinct_records(log.where(near)).withColumn("day", F.to_date("received_at"))
+    rows = episode_status(records, "day").select("day", *EPISODE, *STATUS)
+    if any(d < min(days) for d in done_days(spark, done)):
+        before = latest_rows(spark.read.parquet(table).where(F.col("day") < F.lit(min(days)).cast("date")), EPISODE, "day")
+        rows = rows.unionByName(before.withColumn("day", F.lit(None).cast("date")))
+    so_far = Window.partitionBy(*EPISODE).orderBy(F.col("day").asc_nulls_first())
+    merged = rows.select("day", *EPISODE, *(merge(name).over(so_far).alias(name) for name, merge in STATUS.items()))
+    _replace_days(merged.where("day IS NOT NULL"), table)
     marks = spark.createDataFrame([(d, "merged") for d in days], "day string, status string")
-    (
-        marks.withColumn("day", F.col("day").cast("date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(done)
-    )
+    _replace_days(marks.withColumn("day", F.col("day").cast("date")), done)
+
+
+def _replace_days(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
 def merge_day(log: DataFrame, day: str, table: str, done: str) -> None:
-    """The nightly run: merges one ``received_at`` day (``yyyy-MM-dd``)."""
-    merge_days(log, [day], table, done)
+    """Merges one ``received_at`` day (``yyyy-MM-dd``), and again the days after it that are done."""
+    merge_days(log, [day, *(d for d in done_days(log.sparkSession, done) if d > day)], table, done)
 
 
 def done_days(spark: SparkSession, done: str) -> list[str]:
@@ -114,27 +111,18 @@ def done_days(spark: SparkSession, done: str) -> list[str]:
     return sorted(str(r.day) for r in rows)
 
 
-def pending_days(log: DataFrame, spark: SparkSession, done: str) -> list[str]:
-    """Calendar days of ``received_at`` present in the log and not yet merged."""
-    days = log.select(F.to_date("received_at").alias("day")).distinct().collect()
-    finished = set(done_days(spark, done))
-    return sorted(str(r.day) for r in days if str(r.day) not in finished)
+def daily_episode_merge(log: DataFrame, table: str, done: str, through: str | None = None) -> None:
+    """Merges every day from the first one not yet done; a stopped run resumes there.
 
-
-def daily_episode_merge(log: DataFrame, table: str, done: str) -> None:
-    """Merges every pending day; a stopped run resumes with the days not yet done."""
-    merge_days(log, pending_days(log, log.sparkSession, done), table, done)
+    ``through`` names the last day to merge; a nightly run passes yesterday, since a day
+    that is still filling up would be marked as done.
+    """
+    finished = set(done_days(log.sparkSession, done))
+    days = [d for d in days_of(log) if through is None or d <= through]
+    missing = [d for d in days if d not in finished]
+    merge_days(log, [d for d in days if d >= missing[0]] if missing else [], table, done)
 
 
 def read_episode_table(spark: SparkSession, table: str) -> DataFrame:
-    """The merged per-episode table over all days done so far."""
-    parts = spark.read.parquet(table)
-    merged = parts.groupBy(*EPISODE).agg(
-        F.sum("records").cast("long").alias("records"),
-        F.sum("hints").cast("long").alias("hints"),
-        F.min("first_ts").alias("first_ts"),
-        F.min("first_correct_ts").alias("first_correct_ts"),
-        F.bool_or("solved").alias("solved"),
-        F.max("last_received_at").alias("last_received_at"),
-    )
-    return merged.select(*EPISODE, *EPISODE_STATE_COLUMNS)
+    """The newest row of every episode."""
+    return latest_rows(spark.read.parquet(table), EPISODE, "day").select(*EPISODE, *STATUS)

@@ -60,8 +60,9 @@ EPISODE_STATE_COLUMNS = [
 ]
 
 
-def _episode_status(unique: DataFrame) -> DataFrame:
-    return unique.groupBy(*EPISODE).agg(
+def episode_status(unique: DataFrame, *more: str) -> DataFrame:
+    """Status of each episode, by the columns ``more`` as well."""
+    return unique.groupBy(*more, *EPISODE).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(is_hint()).alias("hints"),
         F.min("ts").alias("first_ts"),
@@ -79,7 +80,7 @@ def live_episode_state(
     The table is a changelog keyed by episode (see ``latest_rows``); each
     micro-batch writes the new versions of the episodes it changed.
     """
-    status = _episode_status(stream.dropDuplicates(["event_id"]))
+    status = episode_status(stream.dropDuplicates(["event_id"]))
     writer = (
         status.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)

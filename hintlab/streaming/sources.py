@@ -50,16 +50,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
     )
 
 
-def latest_rows(changelog: DataFrame, key: list[str]) -> DataFrame:
-    """The newest version of each key in a changelog written by ``write_batch``.
+def latest_rows(changelog: DataFrame, key: list[str], version: str = "batch_id") -> DataFrame:
+    """The newest version of each key in a changelog, by default one written by ``write_batch``.
 
     A keyed table kept as a changelog: each batch appends the new versions of
-    the keys it changed, and readers take the version of the highest batch.
+    the keys it changed, and readers take the one of the highest ``version``.
     Spark aggregates this per key with a partial step, so no key's history is
     gathered in one task.
     """
-    values = [c for c in changelog.columns if c not in key and c != "batch_id"]
+    values = [c for c in changelog.columns if c not in key and c != version]
     latest = changelog.groupBy(*key).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("row")
+        F.max_by(F.struct(*values), F.col(version)).alias("row")
     )
     return latest.select(*key, *[F.col(f"row.{c}").alias(c) for c in values])

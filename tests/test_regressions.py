@@ -16,7 +16,7 @@ from hintlab.operators.ranking import global_rank
 from hintlab.operators.solve_times import write_results_json
 from hintlab.plans import solve_times as solve_time_jobs
 from hintlab.schema import ATTEMPT_LOG
-from hintlab.streaming import live
+from hintlab.streaming import ingest, live
 from hintlab.streaming.sources import read_log_stream
 
 DAY = datetime(2016, 10, 3)
@@ -116,3 +116,27 @@ def test_views_hold_what_the_report_counts(spark, small_dir):
     assert views["student"].in_range is None
     spark.sql("SELECT id, username, hint_timestamp, hint_content, wrong_attempt, answer, first_correct_timestamp, length FROM hint")
     spark.sql("SELECT id, username, first_wrong_timestamp, wrong_attempt, answer, first_correct_timestamp, length FROM without_hint")
+
+
+def test_days_merge_once_in_any_number_of_runs(spark, tmp_path):
+    rows = [event(k, DAY + timedelta(days=k // 2), part=k % 3, score=str(k % 2), seq=k) for k in range(12)]
+    log = log_frame(spark, rows + rows[:3])
+    table, done = f"{tmp_path}/table", f"{tmp_path}/done"
+
+    def merged():
+        return sorted(map(tuple, ingest.read_episode_table(spark, table).collect()))
+
+    def expected(of):
+        return sorted(map(tuple, live.episode_status(of.distinct()).collect()))
+
+    ingest.daily_episode_merge(log, table, done, through="2016-10-04")
+    assert merged() == expected(log.where("event_id < 4"))
+    ingest.merge_day(log, "2016-10-03", table, done)
+    assert merged() == expected(log.where("event_id < 4"))
+    ingest.merge_day(log, "2016-10-05", table, done)
+    ingest.daily_episode_merge(log, table, done)
+    assert merged() == expected(log)
+    # A record that arrived on a day already merged.
+    grown = log.union(log_frame(spark, [event(99, DAY + timedelta(days=1), part=1)]))
+    ingest.merge_day(grown, "2016-10-04", table, done)
+    assert merged() == expected(grown)
