@@ -19,6 +19,8 @@ from hintlab.llm.tables import saved
 
 #: Documents below this probability of being good are rejected.
 GOOD = 0.5
+#: Passages from this many bytes on, some 40 words, are cut where they repeat.
+PASSAGE = 250
 #: Documents to be read more seldom than this are left out of the mix.
 LEAST_RATE = 0.05
 
@@ -36,7 +38,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that others repeat."""
-    return remove_repeats(docs)
+    return remove_repeats(docs, PASSAGE)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
