@@ -23,8 +23,10 @@ from hintlab.llm.tables import saved
 
 #: Labelled documents to learn each domain from.
 SAMPLE = 2000
-#: The sample's most frequent words, which the classifier looks at.
+#: The sample's most frequent words and stems, which the classifier looks at.
 VOCABULARY = 20_000
+#: Letters that the forms of a word have in common.
+STEM = 4
 #: Weight of the L1 penalty, which leaves a domain's few telling words.
 PENALTY = 0.003
 KEEP = 0.02
@@ -40,6 +42,15 @@ def with_words(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_words", words)
 
 
+def with_terms(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_words`` and ``_terms``: the words and their stems.
+
+    In languages with many endings each form of a word is rare, but its stem is not.
+    """
+    stems = F.transform("_words", lambda word: F.concat(F.left(word, F.lit(STEM)), F.lit("-")))
+    return with_words(docs).withColumn("_terms", F.concat("_words", stems))
+
+
 def one_domain(docs: DataFrame, only: int, domains: int) -> DataFrame:
     shares = F.array(*(F.lit(float(k == only)) for k in range(domains)))
     return with_words(docs).withColumns({"_shares": shares, "_tokens": F.size("_words")}).drop("_words")
@@ -68,11 +79,11 @@ def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Dat
     chosen = picks[0]
     for pick in picks[1:]:
         chosen = chosen.union(pick)
-    sample = saved(with_words(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).drop("text"), "mixing-sample")
+    sample = saved(with_terms(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).drop("text"), "mixing-sample")
     if sample.where(F.size("_words") > 0).isEmpty():
         return one_domain(docs, int(max(counts, key=counts.get)), len(domains))
     steps = [
-        CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=VOCABULARY, binary=True),
+        CountVectorizer(inputCol="_terms", outputCol="_features", vocabSize=VOCABULARY, binary=True),
         LogisticRegression(
             featuresCol="_features", labelCol="_label", weightCol="_weight", probabilityCol="_vector",
             predictionCol="_best", rawPredictionCol="_raw", family="multinomial", regParam=PENALTY, elasticNetParam=1.0, maxIter=40,
@@ -82,7 +93,7 @@ def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Dat
     shares = vector_to_array("_vector")
     if max(counts) + 1 < len(domains):
         shares = F.concat(shares, F.array_repeat(F.lit(0.0), len(domains) - int(max(counts)) - 1))
-    found = model.transform(with_words(docs)).withColumns({"_shares": shares, "_tokens": F.size("_words")})
+    found = model.transform(with_terms(docs)).withColumns({"_shares": shares, "_tokens": F.size("_words")})
     return found.select(*docs.columns, "_shares", "_tokens")
 
 
