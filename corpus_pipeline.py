@@ -23,6 +23,8 @@ GOOD = 0.5
 PASSAGE = 250
 #: Documents to be read more seldom than this are left out of the mix.
 LEAST_RATE = 0.05
+#: So are documents that are toxic with at least this probability.
+TOXIC = 0.5
 
 
 def reject_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +51,8 @@ def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with the rate at which to read them; toxic ones are left out."""
     labels = kind_labels(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return mix_to_targets(docs, labels, TARGETS).where(F.col("rate") >= LEAST_RATE)
+    mixed = mix_to_targets(docs, labels, TARGETS)
+    return mixed.where((F.col("rate") >= LEAST_RATE) & (F.col("domains")["toxic"] < TOXIC))
 
 
 STAGES = [
