@@ -38,3 +38,17 @@ def test_odd_rows_and_missing_labels(spark):
     rows = mix_to_targets(docs, labels, {"land": 0.1, "sea": 0.9}).collect()
     assert len(rows) == 4 and all(r.domains == {"land": 0.0, "sea": 1.0} for r in rows)
     assert mix_to_targets(docs.limit(0), labels, {"sea": 1.0}).count() == 0
+
+
+def test_unseen_word_forms_are_known_by_their_stem(spark):
+    """Invented words with many endings; the last documents use endings that no label shows."""
+    endings = [a + b for a in "bdfgklmn" for b in "aeiou"]
+    rows = [
+        (k, f"{stem}{endings[k % 30 if k < 300 else 30 + k % 10]} und der", domain)
+        for k in range(340)
+        for stem, domain in [("salz", "sea") if k // 2 % 2 else ("baum", "land")]
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    labels = docs.where("doc_id < 300").select("doc_id", "domain")
+    got = mix_to_targets(docs, labels, {"sea": 0.5, "land": 0.5}).where("doc_id >= 300").collect()
+    assert len(got) == 40 and all(r.domains[r.domain] > 0.9 for r in got)
