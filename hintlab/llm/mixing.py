@@ -4,14 +4,19 @@ A document may belong to several domains in part. A classifier learned from labe
 documents gives its share in each, and each document gets a rate, at which training
 should read it, such that the expected tokens of all domains match the targets.
 
-The rates solve a least-squares problem with one unknown for each document: the squared
-misses of all domains, plus ``KEEP`` times the squared distance of all rates from 1. They
-are found by projected gradient steps. A step needs only the current miss of each
-domain, so each round is one aggregation over the documents.
+Of all rates that match the targets, those nearest to 1 are taken. Every domain has a
+price, and a document's rate is 1 less the prices of its shares, or 0. Newton steps move
+the prices until nothing is missed. A step needs only a few sums over all documents, so
+each round is one aggregation.
+
+A classifier is never quite sure, so a target of 0 can't be matched to the last token
+without giving up most wanted documents. Prices therefore have a limit, by which a domain
+costs a document its place only if the document's share in it is about ``DOUBT`` or more.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -29,8 +34,11 @@ VOCABULARY = 20_000
 STEM = 4
 #: Weight of the L1 penalty, which leaves a domain's few telling words.
 PENALTY = 0.003
-KEEP = 0.02
-#: Rounds end when no domain's share moves by more than this, or after ``ROUNDS``.
+#: Smallest share in an unwanted domain that leaves a document out.
+DOUBT = 0.3
+#: No document is read much more often than this.
+MOST = 1000
+#: Rounds end when no domain misses its target by more than this share of tokens, or after ``ROUNDS``.
 TOLERANCE, ROUNDS = 1e-4, 60
 
 #: Shares of tokens by kind of document.
@@ -108,25 +116,37 @@ def fit_rates(shares: DataFrame, targets: dict[str, float]) -> Column:
     # The most wanted domain is read once; the others follow from it.
     main = max(n, key=lambda k: list(targets.values())[k])
     goal = [x / list(targets.values())[main] * natural[main] for x in targets.values()]
-    scale = [1 / max(x, 1e-6) for x in natural]
-
-    step = 1 / (1 + KEEP)
-    misses: list[list[float]] = []
-    rate, reached = F.lit(1.0), natural
-
-    def move(rate: Column, miss: Column) -> Column:
-        pull = sum((part[k] * miss[k] for k in n), F.lit(-KEEP))
-        return F.greatest(F.lit(0.0), (1 - step * KEEP) * rate - step * pull)
 
+    def rate_at(prices: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), F.lit(1.0) - sum((part[k] * float(prices[k]) for k in n), F.lit(0.0)))
+
+    def measure(prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """What the prices should make least, its slope (the misses) and its curvature."""
+        rate = rate_at(prices)
+        read = F.when(rate > 0, weight).otherwise(0.0)
+        sums = [rate * rate / 2, *(part[k] * rate for k in n), *(part[j] * part[k] for j in n for k in n)]
+        row = shares.agg(*(F.coalesce(F.sum(x * read), F.lit(0.0)) for x in sums)).first()
+        square, reached, bend = row[0] / total, np.array(row[1 : len(n) + 1]) / total, np.array(row[len(n) + 1 :]) / total
+        return square + float(prices @ goal), reached - goal, bend.reshape(len(n), len(n))
+
+    goal, low, high = np.array(goal), -float(MOST), 1 / DOUBT
+    damping = np.diag(1e-3 * np.array(natural) + 1e-9)
+    prices, step = np.zeros(len(n)), np.zeros(len(n))
+    value, miss, bend = measure(prices)
     for _ in range(ROUNDS):
-        # A document's rate follows from all misses so far, so no rates are stored.
-        misses.append([(reached[k] - goal[k]) * scale[k] for k in n])
-        rate = F.aggregate(F.lit(misses), F.lit(1.0), move)
-        row = shares.agg(*(F.coalesce(F.sum(part[k] * weight * rate), F.lit(0.0)) for k in n)).first()
-        before, reached = reached, [x / total for x in row]
-        if max(abs(a - b) for a, b in zip(before, reached)) < TOLERANCE:
+        # A price at its limit stays there while its domain's miss pushes it outwards.
+        free = np.flatnonzero(~((prices >= high) & (miss > 0) | (prices <= low) & (miss < 0)))
+        if not len(free) or np.abs(miss[free]).max() <= TOLERANCE * goal.sum():
             break
-    return rate
+        if not step.any():
+            step[free] = np.linalg.solve((bend + damping)[np.ix_(free, free)], miss[free])
+        tried = np.clip(prices + step, low, high)
+        found = measure(tried)
+        if found[0] <= value + 1e-12:
+            prices, step, (value, miss, bend) = tried, np.zeros(len(n)), found
+        else:
+            step = step / 2  # too far
+    return rate_at(prices)
 
 
 def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from hintlab.llm.mixing import mix_to_targets
+from pyspark.sql import functions as F
+
+from hintlab.llm.mixing import TARGETS, fit_rates, mix_to_targets
 
 WORDS = {"sea": "ship wave salt tide", "land": "tree hill road barn", "sky": "wing cloud star wind"}
 
@@ -32,6 +34,18 @@ def test_tokens_match_targets(spark):
     assert pure and max(pure) < 0.05
 
 
+def test_large_unwanted_domains_reach_their_targets(spark):
+    """Invented documents wholly of one domain, most of them unwanted."""
+    for clean, junk, toxic in [(65, 33, 2), (48, 50, 2), (15, 80, 5)]:
+        kinds = [0] * clean + [1] * junk + [2] * toxic
+        rows = [(kind, [float(kind == k) for k in range(3)], 100) for kind in kinds]
+        shares = spark.createDataFrame(rows, "kind int, _shares array<double>, _tokens int")
+        read = shares.groupBy("kind").agg(F.sum(fit_rates(shares, TARGETS) * F.col("_tokens")))
+        tokens = dict(map(tuple, read.collect()))
+        for kind, target in enumerate(TARGETS.values()):
+            assert abs(tokens[kind] / sum(tokens.values()) - target) < 0.0005
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = spark.createDataFrame([(1, None), (None, ""), (1, "a"), (1, "a")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, "sea"), (None, "land"), (2, None)], "doc_id long, domain string")
