@@ -1,8 +1,10 @@
 """Judges pages by URL rules and, where no rule fits, by their host's place in the link graph.
 
-Hosts that rules allow pass trust on along their links. Hosts that rules block pass
-distrust back to the hosts that link to them. Both are personalised PageRanks over host
-to host links; a host whose distrust exceeds its trust by ``THRESHOLD`` is blocked.
+Hosts that rules allow pass trust on along their links, as a personalised PageRank over
+host to host links. Hosts that rules block pass distrust back to the hosts that link to
+them: each takes on distrust by the share of its own links that lead to distrusted hosts,
+however many others link there. A host whose distrust exceeds its trust by ``THRESHOLD``
+is blocked.
 """
 
 from __future__ import annotations
@@ -61,11 +63,15 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(host, trust, distrust)`` from ``seeds(host, allowed, blocked)``, shares from 0 to 1."""
-    ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to"), "links").union(
-        links.select(F.lit("distrust"), "target", "source", "links")
+    # Both ways, a link counts by its share of all links of the host that has it.
+    out = links.groupBy("source").agg(F.sum("links").alias("all"))
+    shares = links.join(out, "source").withColumn("weight", F.col("links") / F.col("all"))
+    ways = saved(
+        shares.select(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to"), "weight").union(
+            shares.select(F.lit("distrust"), "target", "source", "weight")
+        ),
+        "host-ways",
     )
-    out = ways.groupBy("kind", "from").agg(F.sum("links").alias("all"))
-    ways = saved(ways.join(out, ["kind", "from"]).withColumn("weight", F.col("links") / F.col("all")), "host-ways")
     own = ways.where("from = to").select("kind", F.col("from").alias("host"), F.col("weight").alias("stays"))
     across = ways.where("from != to").select("kind", F.col("from").alias("host"), "to", "weight")
     kinds = F.explode(F.map_from_arrays(F.array(F.lit("trust"), F.lit("distrust")), F.array("allowed", "blocked")))
@@ -82,7 +88,12 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
             F.sum(F.col("weight") * F.col("score")).alias("came")
         )
         # What a host's links to itself return is summed up at once.
-        score = ((1 - DAMPING) * F.col("seed") + DAMPING * F.coalesce("came", F.lit(0.0))) / (1 - DAMPING * F.col("stays"))
+        came_in = DAMPING * F.coalesce("came", F.lit(0.0))
+        rest = 1 - DAMPING * F.col("stays")
+        trust = ((1 - DAMPING) * F.col("seed") + came_in) / rest
+        # Blocked pages are distrusted whatever they link to, the others by their links.
+        distrust = F.col("seed") + (1 - F.col("seed")) * came_in / rest
+        score = F.when(F.col("kind") == "trust", trust).otherwise(distrust)
         scores = saved(
             scores.join(came, ["kind", "host"], "left")
             .withColumns({"moved": F.abs(score - F.col("score")), "score": score})

@@ -40,6 +40,16 @@ def test_distrust_flows_back_and_trust_forward(spark):
     assert verdicts == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
 
 
+def test_verdict_does_not_depend_on_how_many_others_link(spark):
+    """Invented hosts: farms with 9 of 10 links to a blocked host, and one with 1 of 10."""
+    bad, own = '<a href="http://bad.test/">', '<a href="/own">'
+    for farms in (1, 2, 30):
+        rows = [(0, "http://bad.test/", '<a href="http://shop.test/">', 0), (1, "http://shop.test/", bad + '<a href="http://fine.test/">' * 9, 0)]
+        rows += [(k + 2, f"http://farm{k}.test/", bad * 9 + own, 0) for k in range(farms)]
+        verdicts = {k: v[-1] for k, v in judge(spark, rows, {"bad.test/": "block"}).items()}
+        assert verdicts == {0: "block", 1: "allow"} | {k + 2: "block" for k in range(farms)}
+
+
 def test_empty_table_and_no_rules(spark):
     assert judge(spark, [], RULES) == {}
     assert judge(spark, [(1, "http://a/", "", 0), (1, "http://a/", "", 0)], {}) == {1: ("a", "/", None, "allow")}
