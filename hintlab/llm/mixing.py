@@ -68,12 +68,14 @@ def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Dat
     """``docs`` with ``_shares``, the probability of each of ``domains``, and ``_tokens``.
 
     ``labels(doc_id, domain)``: at most ``SAMPLE`` documents of each domain are learned
-    from, chosen by a hash of their id and weighted by how common their domain is. With
-    fewer than two labelled domains, all documents belong to that one, or the first; if no
-    labelled document has words, to the most common one.
+    from, chosen by a hash of their id and weighted by how common their domain is. Labels
+    of documents that ``docs`` lacks count for nothing. With fewer than two labelled
+    domains, all documents belong to that one, or the first; if no labelled document has
+    words, to the most common one.
     """
     number = F.array_position(F.lit(domains), F.col("domain")) - 1
     known = labels.where("doc_id IS NOT NULL").select("doc_id", number.cast("double").alias("_label")).where("_label >= 0")
+    known = saved(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "mixing-labels")
     counts = {r[0]: r[1] for r in known.groupBy("_label").count().collect()}  # one row a domain
     if len(counts) < 2:
         return one_domain(docs, int(next(iter(counts), 0)), len(domains))
@@ -99,8 +101,9 @@ def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Dat
     ]
     model = Pipeline(stages=steps).fit(sample)
     shares = vector_to_array("_vector")
-    if max(counts) + 1 < len(domains):
-        shares = F.concat(shares, F.array_repeat(F.lit(0.0), len(domains) - int(max(counts)) - 1))
+    unseen = len(domains) - model.stages[-1].numClasses
+    if unseen > 0:
+        shares = F.concat(shares, F.array_repeat(F.lit(0.0), unseen))
     found = model.transform(with_terms(docs)).withColumns({"_shares": shares, "_tokens": F.size("_words")})
     return found.select(*docs.columns, "_shares", "_tokens")
 

@@ -54,6 +54,16 @@ def test_odd_rows_and_missing_labels(spark):
     assert mix_to_targets(docs.limit(0), labels, {"sea": 1.0}).count() == 0
 
 
+def test_labels_of_missing_documents_count_for_nothing(spark):
+    """Invented documents, few among many labelled ones; no document of the sky is left."""
+    rows = [(k, WORDS["land" if k % 2 else "sea"], "land" if k % 2 else "sea") for k in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    domain = F.when(F.col("id") % 2 == 1, "land").when((F.col("id") < 12) | (F.col("id") % 4 == 0), "sea").otherwise("sky")
+    labels = spark.range(200_000).select(F.col("id").alias("doc_id"), domain.alias("domain"))
+    got = mix_to_targets(docs, labels, {"sea": 0.5, "land": 0.5, "sky": 0.0}).collect()
+    assert len(got) == 12 and all(r.domains[r.domain] > 0.9 and r.domains["sky"] == 0 for r in got)
+
+
 def test_unseen_word_forms_are_known_by_their_stem(spark):
     """Invented words with many endings; the last documents use endings that no label shows."""
     endings = [a + b for a in "bdfgklmn" for b in "aeiou"]
