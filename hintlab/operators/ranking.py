@@ -1,9 +1,8 @@
 """Distributed row numbers.
 
-``row_number()`` over one large group sorts all of it in one task. ``global_rank``
-cuts the order into buckets at split points taken from the rows themselves. A row's
-bucket depends on its own values only, so counting and ranking agree however Spark
-partitions them. Rows are numbered within their bucket, after the rows of all lower ones.
+``row_number()`` over one large group sorts all of it in one task. ``global_rank`` sorts
+ranges of the order instead, as many as the data fill, and adds to each row's place in its
+range the number of rows in earlier ones.
 """
 
 from __future__ import annotations
@@ -13,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Split points; the largest bucket holds a few times one part in so many of the rows.
-SPLITS = 200
+from hintlab.session import new_run_dir
 
 
 def global_rank(
@@ -24,24 +22,25 @@ def global_rank(
 
     NULLs sort first. ``order`` must be a total order on the rows of a group; ties get
     distinct positions. ``size`` names a column for the number of rows in the group.
+    The sorted rows are written to the shared folder once, which fixes their places.
     """
-    key = F.struct(*order)
-    points = df.select(key.alias("_key")).orderBy(F.xxhash64("_key"), "_key").limit(SPLITS)
-    splits = points.agg(F.sort_array(F.collect_set("_key")).alias("_splits"))  # one row
-    bucket = F.size(F.filter("_splits", lambda point: point <= key))
-    tagged = df.crossJoin(F.broadcast(splits)).withColumn("_bucket", bucket).drop("_splits")
-    counts = tagged.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    spark = df.sparkSession
+    key = [F.col(c).asc_nulls_first() for c in (*by, *order)]
+    # The id counts up within a partition and holds the partition's number above bit 33.
+    placed = df.repartitionByRange(*key).sortWithinPartitions(*key).withColumn("_at", F.monotonically_increasing_id())
+    path = new_run_dir(spark, "ranked")
+    placed.write.parquet(path)
+    placed = spark.read.schema(placed.schema).parquet(path).withColumn("_range", F.shiftright("_at", 33))
+    runs = placed.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
     group = Window.partitionBy(*by)
-    offsets = counts.select(
+    offsets = runs.select(
         *(F.col(c).alias(f"_by_{c}") for c in by),
-        F.col("_bucket").alias("_of"),
-        (F.sum("_n").over(group.orderBy("_bucket")) - F.col("_n")).alias("_offset"),
+        F.col("_range").alias("_of"),
+        (F.sum("_n").over(group.orderBy("_range")) - F.col("_n") - F.col("_first") + 1).alias("_offset"),
         F.sum("_n").over(group).alias("_size"),
     )
-    same = F.col("_bucket") == F.col("_of")
+    same = F.col("_range") == F.col("_of")
     for c in by:
         same &= F.col(c).eqNullSafe(F.col(f"_by_{c}"))
-    inside = Window.partitionBy(*by, "_bucket").orderBy(*(F.col(c).asc_nulls_first() for c in order))
-    ranked = tagged.withColumn("_local", F.row_number().over(inside)).join(offsets, same)
-    added = {name: (F.col("_offset") + F.col("_local")).cast("long")} | ({size: F.col("_size")} if size else {})
-    return ranked.withColumns(added).select(*df.columns, *added)
+    added = {name: (F.col("_offset") + F.col("_at")).cast("long")} | ({size: F.col("_size")} if size else {})
+    return placed.join(offsets, same).withColumns(added).select(*df.columns, *added)
