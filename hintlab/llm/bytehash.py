@@ -58,7 +58,7 @@ class Texts(NamedTuple):
     offsets: np.ndarray
 
 
-def text_slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[Texts]:
+def text_slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[Texts]:
     """Cuts a text column into runs of whole documents of about ``max_bytes``.
 
     A longer document makes a run of its own. NULL counts as empty text.

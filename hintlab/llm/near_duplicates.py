@@ -21,16 +21,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hintlab.llm.bytehash import U64, Texts, find_words, mix, text_slices
+from hintlab.llm.bytehash import U64, WORD_BYTES, Texts, Words, find_words, mix, text_slices
 from hintlab.llm.components import connected_components
 from hintlab.llm.tables import saved
 
 COORDINATES = 64
 #: A pair at similarity 0.8 agrees on fewer coordinates than this once in 200,000 times.
 MIN_MATCHES = 36
+#: Bytes of a long text that are hashed at once.
+PIECE = 1 << 20
 #: Documents of a cluster that are compared with as many others in one task.
 BLOCK = 500
 
@@ -39,11 +41,10 @@ _seeds = np.random.default_rng(64).integers(1, 2**63, (2, COORDINATES), dtype=np
 MULTIPLIERS, SHIFTS = _seeds[0] * U64(2) + U64(1), _seeds[1]
 
 
-def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each document's distinct shingles as sorted ``document << 48 | hash`` keys.
+def shingle_keys(texts: Texts, width: int, whole: bool = True) -> tuple[np.ndarray, np.ndarray, Words]:
+    """Each document's shingles as ``document << 48 | hash`` keys, the number of its words, and all words.
 
-    Also returns where each document's keys begin. A document of fewer than
-    ``width`` words has its whole word sequence as its one shingle.
+    Unless ``whole``, the text is a piece of a longer one, and fewer than ``width`` words make no shingle.
     """
     words = find_words(texts)
     counts = np.diff(words.first)
@@ -54,10 +55,44 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     padded = np.concatenate((words.hash, np.zeros(width, U64)))
     for k in range(width):
         shingle = mix(shingle + np.where(left > k, padded[k : k + len(shingle)], U64(k + 1)))
-    keep = (left >= width) | (place == 0)
-    keys = np.sort(doc[keep] << U64(48) | shingle[keep] & _LOW48)
+    keep = (left >= width) | (whole & (place == 0))
+    return doc[keep] << U64(48) | shingle[keep] & _LOW48, counts, words
+
+
+def next_space(data: np.ndarray, at: int) -> int:
+    """The first white space from ``at`` on, or the end."""
+    while at < len(data):
+        found = np.flatnonzero(~WORD_BYTES[data[at : at + PIECE]])
+        if len(found):
+            return at + int(found[0])
+        at += PIECE
+    return len(data)
+
+
+def long_text_keys(data: np.ndarray, width: int) -> np.ndarray:
+    """The shingles of one long text, piece by piece; each piece repeats the last words before it."""
+    found, start, end = [], 0, 0
+    while end < len(data):
+        end = next_space(data, end + PIECE)
+        keys, _, words = shingle_keys(Texts(range(1), data[start:end], np.array([0, end - start])), width, whole=False)
+        found.append(np.unique(keys))
+        repeated = words.start[max(len(words.start) - width + 1, 0) :]
+        start = start + int(repeated[0]) if len(repeated) else end
+    return np.concatenate(found)
+
+
+def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's distinct shingles as sorted ``document << 48 | hash`` keys.
+
+    Also returns where each document's keys begin. A document of fewer than
+    ``width`` words has its whole word sequence as its one shingle.
+    """
+    keys = long_text_keys(texts.data, width) if len(texts.data) > 2 * PIECE else np.zeros(0, U64)
+    if not len(keys):
+        keys = shingle_keys(texts, width)[0]
+    keys = np.sort(keys)
     keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
-    return keys, np.searchsorted(keys, np.arange(len(counts) + 1, dtype=U64) << U64(48))
+    return keys, np.searchsorted(keys, np.arange(len(texts.rows) + 1, dtype=U64) << U64(48))
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
@@ -150,19 +185,23 @@ def compare_in_blocks(members: DataFrame, docs: DataFrame, width: int, percent:
     """Links that stars have missed inside clusters, as a few ``(a, b)`` per document.
 
     ``members(doc, cluster, part)``: every document outside its cluster's largest part
-    is compared with the whole cluster. Blocks of ``BLOCK`` documents meet in pairs, so a
-    large cluster spreads over many tasks, and each block pair returns a spanning forest
-    of its links.
+    is compared with the whole cluster. Blocks of ``BLOCK`` such documents meet blocks of the
+    cluster, so a large cluster spreads over many tasks, its texts are copied once for each
+    block of outsiders, and each block pair returns a spanning forest of its links.
     """
     sizes = members.groupBy("cluster", "part").count()
     main = sizes.groupBy("cluster").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.sum("count").alias("size"))
-    open_ = main.join(sizes, "cluster").where("part != main").select("cluster", "main", "size").distinct()
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    here = F.pmod(F.xxhash64("doc"), blocks).cast("int")
-    marked = members.join(open_, "cluster").select("*", blocks.alias("blocks"), here.alias("here"))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = marked.where("part != main").select("doc", "cluster", F.col("here").alias("i"), others.alias("j"), F.lit(True).alias("row"))
-    columns = marked.select("doc", "cluster", others.alias("i"), F.col("here").alias("j"), F.lit(False).alias("row"))
+    open_ = main.join(sizes, "cluster").where("part != main").groupBy("cluster", "main", "size").agg(F.sum("count").alias("outside"))
+    marked = members.join(open_, "cluster")
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("doc"), F.ceil(F.col(count) / BLOCK)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / BLOCK).cast("int") - 1))
+
+    rows = marked.where("part != main").select("doc", "cluster", block("outside").alias("i"), every("size").alias("j"), F.lit(True).alias("row"))
+    columns = marked.select("doc", "cluster", every("outside").alias("i"), block("size").alias("j"), F.lit(False).alias("row"))
     texts = docs.select(F.col("doc_id").alias("doc"), "text")
 
     def run(group: pa.Table) -> pa.Table:

@@ -22,8 +22,8 @@ from hintlab.llm.tables import has_bucket
 FILTERS, WIDTH, FEATURES = 24, 5, 8
 #: Half a chunk; chunks overlap by this many bytes.
 STEP = 128
-#: Labelled documents to learn from, a third of them bad, each of at most so many bytes.
-SAMPLE, SAMPLE_BYTES = 3000, 16_384
+#: Labelled documents to learn from, a third of them bad, and the characters to learn from each.
+SAMPLE, SAMPLE_CHARS = 3000, 16_384
 STEPS, BATCH, RATE = 350, 32, 0.01
 #: Positions filtered at once, so that responses stay in the processor's cache.
 TILE = 64 * STEP
@@ -125,10 +125,12 @@ def train(texts: list[bytes], labels: list[int]) -> Weights:
         "out": draw(2 * FEATURES, scale=0.2),
         "base": np.zeros(1, np.float32),
     }
+    if not texts:
+        return w | {"out": np.zeros(2 * FEATURES, np.float32), "base": np.full(1, 30, np.float32)}
     data, target = [np.frombuffer(x, np.uint8) for x in texts], np.array(labels, np.float32)
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     order = np.zeros(0, np.int64)
-    for step in range(1, STEPS + 1 if texts else 1):
+    for step in range(1, STEPS + 1):
         if len(order) < BATCH:
             order = np.append(order, rnd.permutation(len(data)))
         own, order = order[:BATCH], order[BATCH:]
@@ -143,17 +145,20 @@ def train(texts: list[bytes], labels: list[int]) -> Weights:
 def fit(docs: DataFrame, labels: DataFrame) -> Weights:
     """Trains on at most ``SAMPLE`` of the labelled documents, chosen by a hash of their id.
 
-    ``labels(doc_id, quality)``: rows with a NULL are ignored. Without any labelled
-    document the network keeps its first weights.
+    ``labels(doc_id, quality)``: rows with a NULL or without a document are ignored. Of a text
+    longer than ``SAMPLE_CHARS``, a passage of that length from a place anywhere in it is learned.
+    Without labelled documents every document scores 1, so that none is taken for junk.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality")
+    there = docs.where("text IS NOT NULL").select("doc_id").join(known, "doc_id").distinct()
     pick = [
-        known.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+        there.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
         for quality, count in ((0, SAMPLE // 3), (1, SAMPLE - SAMPLE // 3))
     ]
-    chosen = F.broadcast(pick[0].union(pick[1]))
-    short = docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text")
-    rows = sorted((r.doc_id, r.text, r.quality) for r in short.join(chosen, "doc_id").limit(2 * SAMPLE).collect())
+    place = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1)
+    passage = F.substr("text", place.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")
+    chosen = docs.join(F.broadcast(pick[0].union(pick[1])), "doc_id").where("text IS NOT NULL").select("doc_id", passage, "quality").limit(2 * SAMPLE)
+    rows = sorted((r.doc_id, r.text, r.quality) for r in chosen.collect())
     return train([text.encode() for _, text, _ in rows], [quality for _, _, quality in rows])
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
+
 from hintlab.llm import near_duplicates as nd
+from hintlab.llm.bytehash import text_slices
 
 
 def brute_force(rows, width, percent):
@@ -62,3 +65,15 @@ def test_empty_table_and_missing_ids(spark):
         (None, 0, None, True),
         (4, 2, 4, True),
     }
+
+
+def test_long_texts_are_hashed_in_pieces(monkeypatch):
+    rnd = random.Random(8)
+    words = ["".join(rnd.choices("abcé", k=rnd.choice((1, 2, 3, 200)))) for _ in range(2000)]
+    for text in (" ".join(words), "x" * 3000, "x" * 3000 + " y", "  ".join(words[:300]) + " " * 500):
+        column = pa.array([text])
+        whole, pieces = [], []
+        for size, keys in ((1 << 20, whole), (100, pieces)):
+            monkeypatch.setattr(nd, "PIECE", size)
+            keys += [nd.shingle_sets(texts, width) for texts in text_slices(column) for width in (1, 4, 5)]
+        assert all((a[0] == b[0]).all() and (a[1] == b[1]).all() for a, b in zip(whole, pieces, strict=True))

@@ -11,7 +11,7 @@ from hintlab.llm import quality_classifier as qc
 
 def test_gradients_equal_finite_differences(monkeypatch):
     monkeypatch.setattr(qc, "STEPS", 0)
-    w = {k: v.astype(np.float64) for k, v in qc.train([], []).items()}
+    w = {k: v.astype(np.float64) for k, v in qc.train([b"text"], [1]).items()}
     rnd = np.random.default_rng(2)
     texts = [rnd.integers(97, 123, n).astype(np.uint8) for n in (0, 3, 400, 1500)]
     labels = np.array([0.0, 1.0, 1.0, 0.0])
@@ -49,4 +49,14 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert np.mean([(got[k] > 0.5) == (good == 1) for k, _, good in rows[300:]]) > 0.97
     odd = spark.createDataFrame([(None, None), (1, ""), (1, ""), (2, "é" * 100_000)], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in qc.quality_scores(odd, weights).collect())
-    assert qc.quality_scores(odd, qc.fit(odd.limit(0), labels)).count() == 4
+    assert [r.score > 0.99 for r in qc.quality_scores(odd, qc.fit(odd.limit(0), labels)).collect()] == [True] * 4
+
+
+def test_learns_from_documents_that_are_left_and_from_whole_texts(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(qc, "train", lambda texts, labels: learned.extend(zip(texts, labels)))
+    docs = spark.createDataFrame([(k, "ab" * 20_000 if k % 2 else "cd") for k in range(20)], "doc_id long, text string")
+    labels = spark.range(10_000).selectExpr("id AS doc_id", "CAST(id % 2 AS INT) AS quality")
+    qc.fit(docs, labels)
+    assert len(learned) == 20
+    assert {len(text) for text, quality in learned if quality} == {qc.SAMPLE_CHARS}
