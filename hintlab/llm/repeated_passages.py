@@ -31,6 +31,8 @@ from hintlab.llm.tables import saved
 SLICE = 2 << 20
 #: Suffixes that a task gathers before it sends a run.
 RUN = 100_000
+#: Suffixes that a task merges, about.
+PART = 200_000
 _PLACE = U64((1 << 31) - 1)
 
 
@@ -185,7 +187,7 @@ def covered(cluster: list[tuple[int, bytes, int]], length: int) -> dict[int, tup
     return reach
 
 
-def repeated_spans(runs: DataFrame, length: int) -> DataFrame:
+def repeated_spans(runs: DataFrame, length: int, parts: int) -> DataFrame:
     """``(row, start, end)`` of repeated passages, from the merge of all runs of a part."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -215,13 +217,14 @@ def repeated_spans(runs: DataFrame, length: int) -> DataFrame:
             size = len(text) - 8
             if len(places) > 1 and len(left) + size >= length:
                 spans.extend((row, place - len(left), place + size) for row, place in places)
+                places = []  # no other suffix can add to these
             cluster.append((max(shared - 8, 0), left, len(members)))
             members.append(places)
         close()
         row, start, end = zip(*spans) if spans else ((), (), ())
         return pa.table({"row": pa.array(row, pa.int64()), "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32())})
 
-    return runs.groupBy("part").applyInArrow(run, "row long, start int, end int")
+    return runs.repartition(parts, "part").groupBy("part").applyInArrow(run, "row long, start int, end int")
 
 
 def repeated_passages(docs: DataFrame, length: int = 400, into: str = "repeats") -> DataFrame:
@@ -239,9 +242,10 @@ def repeated_passages(docs: DataFrame, length: int = 400, into: str = "repeats")
     found = saved(anchor_table(texts, length), "anchors")
     # Written first, so that the join is free to split a passage that very many share.
     twice = saved(found.groupBy("head").count().where("count > 1").select("head"), "repeated-heads")
-    places = found.join(twice, "head").groupBy("row").agg(F.sort_array(F.collect_set("place")).alias("places"))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spans = repeated_spans(suffix_runs(texts.join(places, "row"), length, parts), length)
+    places = saved(found.join(twice, "head").groupBy("row").agg(F.sort_array(F.collect_set("place")).alias("places")), "repeated-places")
+    suffixes = places.agg(F.sum(F.size("places"))).first()[0] or 0
+    parts = max(suffixes // PART, docs.sparkSession.sparkContext.defaultParallelism)
+    spans = repeated_spans(suffix_runs(texts.join(places, "row"), length, parts), length, parts)
 
     by_row = Window.partitionBy("row").orderBy("start", "end")
     reach = F.max("end").over(by_row.rowsBetween(Window.unboundedPreceding, -1))
