@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hintlab.session import new_run_dir
+from hintlab.session import stored
 
 
 def global_rank(
@@ -24,13 +24,10 @@ def global_rank(
     distinct positions. ``size`` names a column for the number of rows in the group.
     The sorted rows are written to the shared folder once, which fixes their places.
     """
-    spark = df.sparkSession
     key = [F.col(c).asc_nulls_first() for c in (*by, *order)]
     # The id counts up within a partition and holds the partition's number above bit 33.
     placed = df.repartitionByRange(*key).sortWithinPartitions(*key).withColumn("_at", F.monotonically_increasing_id())
-    path = new_run_dir(spark, "ranked")
-    placed.write.parquet(path)
-    placed = spark.read.schema(placed.schema).parquet(path).withColumn("_range", F.shiftright("_at", 33))
+    placed = stored(placed, "ranked").withColumn("_range", F.shiftright("_at", 33))
     runs = placed.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
     group = Window.partitionBy(*by)
     offsets = runs.select(

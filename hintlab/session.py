@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,3 +33,10 @@ def enable_rdd_checkpoints(spark: SparkSession) -> None:
     """Lets ``DataFrame.checkpoint()`` write below the shared checkpoint root."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/hintlab/rdd")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written as Parquet to the shared folder and read back, so that it is computed once."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

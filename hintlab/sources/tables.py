@@ -12,6 +12,7 @@ SCHEMAS = {
     "submissions": schema.SUBMISSIONS,
     "cluster_export": schema.CLUSTER_EXPORT,
     "grader_log": schema.GRADER_LOG,
+    "practice_log": schema.ATTEMPT_LOG,
 }
 
 
