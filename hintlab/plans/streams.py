@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hintlab.schema import ATTEMPT_LOG_COLUMNS
 from hintlab.session import new_run_dir
 from hintlab.sources.tables import read_table, table_path
-from hintlab.streaming import ingest, live
+from hintlab.streaming import hint_response, ingest, live
 from hintlab.streaming.sources import read_dump_stream, read_log_stream
 
 
@@ -51,6 +51,12 @@ def live_attempts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.read_live_attempts_report(spark, f"{run}/deltas")
 
 
+def live_hint_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "live_hint_response")
+    hint_response.live_hint_response(_log_stream(spark, data_dir), f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return hint_response.final_hint_responses(spark, f"{run}/out", read_table(spark, data_dir, "attempt_log"))
+
+
 def incremental_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "incremental_dump_ingest")
     stream = read_dump_stream(spark, table_path(data_dir, "attempt_dump"))

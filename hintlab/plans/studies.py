@@ -7,7 +7,18 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hintlab.operators import abilities, approx, hint_effects, release
+from hintlab.operators import (
+    abilities,
+    approx,
+    concurrency,
+    difficulty,
+    grader_match,
+    hazard,
+    hint_effects,
+    release,
+    shared_mistakes as sharing,
+    slips,
+)
 from hintlab.session import new_run_dir
 from hintlab.sources import grader_log
 from hintlab.sources.tables import read_table
@@ -63,3 +74,34 @@ def parse_grader_log(spark: SparkSession, data_dir: str) -> DataFrame:
     records = grader_log.grading_records(parsed)
     records.write.parquet(f"{run}/records")
     return spark.read.schema(records.schema).parquet(f"{run}/records")
+
+
+def match_grader_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = grader_log.grading_records(grader_log.parsed_lines(read_table(spark, data_dir, "grader_log")))
+    return grader_match.match_grader_log(records, _log(spark, data_dir))
+
+
+def typing_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return slips.typing_errors(_log(spark, data_dir))
+
+
+def shared_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sharing.shared_mistakes(_log(spark, data_dir))
+
+
+def concurrent_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return concurrency.concurrent_students(_log(spark, data_dir))
+
+
+def hint_hazard_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the self-paced course, where hints and solving depend on each other."""
+    return hazard.hint_hazard_ratio(read_table(spark, data_dir, "practice_log"))
+
+
+def difficulty_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return difficulty.difficulty_changes(_log(spark, data_dir))
+
+
+def part_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the self-paced course, where being right depends on skill."""
+    return difficulty.part_links(read_table(spark, data_dir, "practice_log"))

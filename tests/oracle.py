@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("attempt_log", "attempt_dump", "submissions", "cluster_export", "grader_log", "events")
+TABLES = ("attempt_log", "attempt_dump", "submissions", "cluster_export", "grader_log", "practice_log", "events")
 
 
 def duckdb_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

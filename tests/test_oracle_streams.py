@@ -7,7 +7,7 @@ import pytest
 from hintlab.operators import attempt_reports, solve_times
 from hintlab.plans import streams as jobs
 from hintlab.sources import attempt_dump
-from hintlab.streaming import live
+from hintlab.streaming import hint_response, live
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -15,6 +15,7 @@ CASES = [
     (jobs.live_episode_state, live.LIVE_EPISODE_STATE_SQL),
     (jobs.live_stuck_students, live.LIVE_STUCK_STUDENTS_SQL),
     (jobs.hourly_submissions_watermarked, live.HOURLY_SUBMISSIONS_WATERMARKED_SQL),
+    (jobs.live_hint_response, hint_response.LIVE_HINT_RESPONSE_SQL),
     (jobs.live_attempts_report, attempt_reports.ATTEMPTS_REPORT_SQL),
     (jobs.incremental_dump_ingest, attempt_dump.INGEST_ATTEMPT_DUMP_SQL),
     (jobs.daily_episode_merge, live.LIVE_EPISODE_STATE_SQL),
