@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 
 #: Around each turn: role, text.
 OPEN, MIDDLE, CLOSE = "<|", "|>\n", "<|end|>\n"
+END = CLOSE.rstrip()
 SPANS = "array<struct<start:int,end:int>>"
 
 
 def turn_lists(turns: DataFrame, name: str) -> DataFrame:
     """Each pair's turns in order, as one list ``name`` of ``(turn, role, text)``."""
-    # A text that looks like markup must not open or close a turn.
-    safe = F.replace(F.coalesce("text", F.lit("")), F.lit(OPEN), F.lit("< |"))
+    # A text that looks like markup must not open or close a turn: <| becomes <_|, and <_| becomes <__|.
+    safe = F.regexp_replace(F.coalesce("text", F.lit("")), r"<(_*)\|", "<_$1|")
     turn = F.struct("turn", F.coalesce("role", F.lit("user")).alias("role"), safe.alias("text"))
     return turns.where("pair_id IS NOT NULL").groupBy("pair_id").agg(F.sort_array(F.collect_set(turn)).alias(name))
 
 
+def original(text: str) -> Column:
+    """A text as it was before it was made safe to render."""
+    return F.regexp_replace(text, r"<_(_*)\|", "<$1|")
+
+
 def header(turn: Column) -> Column:
     return F.concat(F.lit(OPEN), turn["role"], F.lit(MIDDLE))
 
@@ -32,12 +38,12 @@ def rendered(turns: Column) -> Column:
 
 
 def learned_spans(turns: Column) -> Column:
-    """Character ranges of the assistant's texts in ``rendered(turns)``."""
+    """Character ranges of the assistant's texts in ``rendered(turns)``, each with its end mark."""
 
     def add(seen: Column, turn: Column) -> Column:
         start = seen["end"] + F.length(header(turn))
         end = start + F.length(turn["text"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end")))
+        span = F.array(F.struct(start.alias("start"), (end + len(END)).alias("end")))
         spans = F.when(turn["role"] == "assistant", F.concat(seen["spans"], span)).otherwise(seen["spans"])
         return F.struct((end + len(CLOSE)).alias("end"), spans.alias("spans"))
 

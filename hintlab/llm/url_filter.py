@@ -23,6 +23,7 @@ THRESHOLD = 0.5
 TOLERANCE, ROUNDS = 1e-3, 40
 
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
+SCHEME = "[A-Za-z][A-Za-z0-9+.-]*:"
 #: Rule (host and path) to verdict.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -55,26 +56,32 @@ def host_links(pages: DataFrame) -> DataFrame:
     """``(source, target, links)`` from the hyperlinks of ``pages(host, html)``."""
     link = F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))
     full = F.when(F.startswith("link", F.lit("//")), F.concat(F.lit("http:"), "link")).otherwise(F.col("link"))
-    # A link without a host leads to the page's own.
-    target = F.when(F.contains(full, F.lit("://")), host_of(full)).otherwise(F.col("source"))
+    # Other schemes, such as mailto, lead to no host; a link without a scheme leads to the page's own.
+    target = F.when(full.rlike(f"^{SCHEME}//"), host_of(full)).when(~full.rlike(f"^{SCHEME}"), F.col("source"))
     found = pages.select(F.col("host").alias("source"), link.alias("link")).withColumn("target", target)
     return found.where("source != '' AND target != ''").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``(host, trust, distrust)`` from ``seeds(host, allowed, blocked)``, shares from 0 to 1."""
+    """``(host, trust, distrust)`` from ``seeds(host, allowed, blocked)``, shares from 0 to 1.
+
+    Trust is the part of a host's rank that comes from allowed pages, its own and those of
+    hosts that link to it, so it doesn't grow with their number. Distrust is the part of a
+    host's links that lead to blocked pages, directly or by way of other hosts.
+    """
     # Both ways, a link counts by its share of all links of the host that has it.
     out = links.groupBy("source").agg(F.sum("links").alias("all"))
     shares = links.join(out, "source").withColumn("weight", F.col("links") / F.col("all"))
+    forwards = F.explode(F.array(F.lit("trust"), F.lit("rank"))).alias("kind")
     ways = saved(
-        shares.select(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to"), "weight").union(
+        shares.select(forwards, F.col("source").alias("from"), F.col("target").alias("to"), "weight").union(
             shares.select(F.lit("distrust"), "target", "source", "weight")
         ),
         "host-ways",
     )
     own = ways.where("from = to").select("kind", F.col("from").alias("host"), F.col("weight").alias("stays"))
     across = ways.where("from != to").select("kind", F.col("from").alias("host"), "to", "weight")
-    kinds = F.explode(F.map_from_arrays(F.array(F.lit("trust"), F.lit("distrust")), F.array("allowed", "blocked")))
+    kinds = F.explode(F.create_map(F.lit("trust"), "allowed", F.lit("rank"), F.lit(1.0), F.lit("distrust"), "blocked"))
     hosts = links.select(F.col("source").alias("host")).union(links.select("target")).distinct()
     start = hosts.join(seeds, "host", "full").fillna(0, ["allowed", "blocked"])
     scores = saved(
@@ -93,7 +100,7 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
         trust = ((1 - DAMPING) * F.col("seed") + came_in) / rest
         # Blocked pages are distrusted whatever they link to, the others by their links.
         distrust = F.col("seed") + (1 - F.col("seed")) * came_in / rest
-        score = F.when(F.col("kind") == "trust", trust).otherwise(distrust)
+        score = F.when(F.col("kind") == "distrust", distrust).otherwise(trust)
         scores = saved(
             scores.join(came, ["kind", "host"], "left")
             .withColumns({"moved": F.abs(score - F.col("score")), "score": score})
@@ -102,8 +109,14 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
         )
         if scores.where(F.col("moved") > TOLERANCE).isEmpty():
             break
-    named = {kind: F.sum(F.when(F.col("kind") == kind, F.col("score"))).alias(kind) for kind in ("trust", "distrust")}
-    return scores.groupBy("host").agg(*named.values())
+    named = {kind: F.sum(F.when(F.col("kind") == kind, F.col("score"))).alias(kind) for kind in ("trust", "rank", "distrust")}
+    seeds = {name: F.sum(F.when(F.col("kind") == kind, F.col("seed"))).alias(name) for name, kind in (("allowed", "trust"), ("blocked", "distrust"))}
+    stays = F.sum(F.when(F.col("kind") == "rank", F.col("stays"))).alias("stays")
+    found = scores.groupBy("host").agg(*named.values(), *seeds.values(), stays)
+    # Pages that no rule judges give their host rank, but say nothing about it.
+    judged = F.col("rank") * (1 - DAMPING * F.col("stays")) - (1 - DAMPING) * (1 - F.col("allowed") - F.col("blocked"))
+    share = F.when(judged > 1e-9, F.col("trust") * (1 - DAMPING * F.col("stays")) / judged).otherwise(0.0)
+    return found.select("host", F.least(share, F.lit(1.0)).alias("trust"), "distrust")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:

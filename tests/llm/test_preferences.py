@@ -1,8 +1,8 @@
-"""Examples put together again give both conversations; masks cover the assistant's words."""
+"""Examples put together again give both conversations; masks cover the assistant's words and end marks."""
 
 from __future__ import annotations
 
-from hintlab.llm.preferences import preference_examples
+from hintlab.llm.preferences import original, preference_examples
 
 # Invented conversations.
 CHOSEN = [(1, 2, "assistant", "Blue, é𝄞."), (1, 0, "system", "Be brief."), (1, 1, "user", "Sky?"), (1, 3, "user", "Ok")]
@@ -19,8 +19,8 @@ def test_prompt_completions_and_masks(spark):
     assert row.prompt == "<|system|>\nBe brief.<|end|>\n<|user|>\nSky?<|end|>\n"
     assert row.chosen == "<|assistant|>\nBlue, é𝄞.<|end|>\n<|user|>\nOk<|end|>\n"
     assert row.rejected == "<|assistant|>\nGreen.<|end|>\n"
-    assert [row.chosen[a:b] for a, b in row.chosen_mask] == ["Blue, é𝄞."]
-    assert [row.rejected[a:b] for a, b in row.rejected_mask] == ["Green."]
+    assert [row.chosen[a:b] for a, b in row.chosen_mask] == ["Blue, é𝄞.<|end|>"]
+    assert [row.rejected[a:b] for a, b in row.rejected_mask] == ["Green.<|end|>"]
 
 
 def test_odd_pairs(spark):
@@ -32,3 +32,12 @@ def test_odd_pairs(spark):
     assert rows[2].shared_turns == 0 and rows[2].chosen.count("<|end|>") == 2
     assert (rows[4].shared_turns, rows[4].chosen, rows[4].rejected) == (1, "", "<|assistant|>\ny<|end|>\n")
     assert preference_examples(frame(spark, []), frame(spark, rejected)).count() == 0
+
+
+def test_markup_in_texts_can_be_restored(spark):
+    texts = ["a <| b", "<_|", "<__|<|end|>", "x <|> y", "< |"]
+    rows = [(k, 0, "assistant", text) for k, text in enumerate(texts)]
+    pairs = preference_examples(frame(spark, rows), frame(spark, [(k, 0, "user", "") for k in range(5)]))
+    found = pairs.selectExpr("pair_id", "substring(chosen, 15, length(chosen) - 22) AS text").withColumn("text", original("text"))
+    assert dict(found.collect()) == dict(enumerate(texts))
+    assert pairs.where("chosen LIKE '%<|%<|%<|%'").isEmpty()

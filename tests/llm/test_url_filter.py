@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hintlab.llm.url_filter import RULES, judge_urls
+from hintlab.llm.url_filter import RULES, host_links, judge_urls
 
 
 def judge(spark, rows, rules):
@@ -50,6 +50,22 @@ def test_verdict_does_not_depend_on_how_many_others_link(spark):
         assert verdicts == {0: "block", 1: "allow"} | {k + 2: "block" for k in range(farms)}
 
 
+def test_trust_does_not_depend_on_how_many_allowed_hosts_link(spark):
+    """An invented host that links only to a blocked one, but is linked from allowed ones."""
+    found = set()
+    for friends in (1, 30):
+        rows = [(0, "http://bad.test/", "", 0), (1, "http://shop.test/", '<a href="http://bad.test/">', 0)]
+        rows += [(k + 2, f"http://a{k}.good.test/", '<a href="http://shop.test/">', 0) for k in range(friends)]
+        found.add(judge(spark, rows, {"bad.test/": "block", "good.test/": "allow"})[1][-1])
+    assert len(found) == 1
+
+
+def test_addresses_inside_links_are_no_hosts(spark):
+    links = ["/out?u=http://bad.test/x", "?http://bad.test", "mailto:x@bad.test", "javascript:open('http://bad.test')", "a/b"]
+    pages = spark.createDataFrame([("own.test", "".join(f'<a href="{x}">' for x in links))], "host string, html string")
+    assert [tuple(r) for r in host_links(pages).collect()] == [("own.test", "own.test", 3)]
+
+
 def test_empty_table_and_no_rules(spark):
     assert judge(spark, [], RULES) == {}
     assert judge(spark, [(1, "http://a/", "", 0), (1, "http://a/", "", 0)], {}) == {1: ("a", "/", None, "allow")}
