@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,25 +47,30 @@ def best_runs(tries: np.ndarray, right: np.ndarray) -> list[int]:
 def difficulty_changes(log: DataFrame) -> DataFrame:
     """Per part, its days split into runs between which the share of right first tries changed.
 
-    The split is the likeliest one, less a charge for each further run. A part has at most one row for
-    each day of the course here, so each part is one small task.
+    The split is the likeliest one, less a charge for each further run. It is sought part by part
+    over counts by day, whose number the length of the course bounds.
     """
     daily = first_tries(log).where("ts IS NOT NULL").groupBy(*PART, F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("first_tries"), F.count_if("right").alias("correct")
     )
+    parts = daily.groupBy(*PART).agg(F.array_sort(F.collect_list(F.struct("day", "first_tries", "correct"))).alias("days"))
 
-    def split(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("day")
-        starts = best_runs(days["first_tries"].to_numpy(), days["correct"].to_numpy())
-        run = np.searchsorted(starts, np.arange(len(days)), "right")
-        out = days.assign(run=run).groupby([*PART, "run"], as_index=False).agg(
-            first_day=("day", "min"), last_day=("day", "max"), first_tries=("first_tries", "sum"), correct=("correct", "sum")
-        )
-        return out.assign(rate=out["correct"] / out["first_tries"])
-
-    return daily.groupBy(*PART).applyInPandas(
-        split, "week int, problem int, part int, run int, first_day date, last_day date, first_tries long, correct long, rate double"
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            days = batch.column("days")
+            tries, right = (days.flatten().field(c).to_numpy() for c in ("first_tries", "correct"))
+            ends = days.value_lengths().to_numpy().cumsum()
+            starts = [best_runs(tries[a:b], right[a:b]) for a, b in zip([0, *ends], ends)]
+            yield batch.append_column("starts", pa.array(starts, pa.list_(pa.int32())))
+
+    found = parts.mapInArrow(split, f"{', '.join(f'{c} int' for c in PART)}, days array<struct<day date, first_tries long, correct long>>, starts array<int>")
+    day = found.select(*PART, "starts", F.posexplode("days").alias("at", "day")).select(
+        *PART, F.size(F.filter("starts", lambda start: start <= F.col("at"))).alias("run"), "day.*"
+    )
+    runs = day.groupBy(*PART, "run").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("first_tries").alias("first_tries"), F.sum("correct").alias("correct")
     )
+    return runs.withColumn("rate", ratio("correct", "first_tries"))
 
 
 def term_comparison(last_term: DataFrame, this_term: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ START = np.array([0.3, 0.2, 0.2, 0.1])
 FOR = np.array([1.0, 1.0, 2.0, 1.0])
 AGAINST = np.array([2.0, 4.0, 8.0, 9.0])
 #: Rounds end when no chance moves by more than this.
-TOLERANCE, MOST_ROUNDS = 1e-4, 200
+TOLERANCE, MOST_ROUNDS = 2e-4, 50
 
 
 def outcome_sequences(log: DataFrame) -> DataFrame:
@@ -102,34 +102,47 @@ def expected_counts(tries: Tries, part: np.ndarray, students: np.ndarray, parts:
     return np.stack([*sums, np.bincount(part, students * tries.likelihood, parts)])
 
 
+def maximise(patterns: DataFrame, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Better chances for every part, and the penalised log likelihood of the given ones."""
+    parts, columns = len(chances), [f"c{k}" for k in range(9)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((9, parts))
+        for batch in batches:
+            part = batch.column("part_no").to_numpy()
+            total += expected_counts(trace(batch.column("outcomes"), chances[part]), part, batch.column("students").to_numpy(), parts)
+        seen = np.flatnonzero(total.any(0))
+        yield pa.record_batch([seen.astype(np.int32), *total[:, seen]], ["part_no", *columns])
+
+    sums = patterns.mapInArrow(run, "part_no int, " + ", ".join(f"{c} double" for c in columns)).groupBy("part_no").agg(*(F.sum(c) for c in columns))
+    found = np.zeros((parts, 9))
+    for part_no, *values in sums.collect():  # one row for each part of the course
+        found[part_no] = values
+    likelihood = found[:, 8] + (FOR * np.log(chances) + AGAINST * np.log(1 - chances)).sum(1)
+    yes, no = found[:, 0:8:2] + FOR, found[:, 1:8:2] + AGAINST
+    return yes / (yes + no), likelihood
+
+
 def fitting_rounds(patterns: DataFrame, parts: int) -> Iterator[tuple[np.ndarray, float]]:
     """Chances by part after each round, and the penalised log likelihood before it, which never falls.
 
-    ``patterns(part_no, outcomes, students)`` counts the students with equal outcomes.
+    ``patterns(part_no, outcomes, students)`` counts the students with equal outcomes. Plain
+    steps are small, so each round takes two and jumps ahead in their direction; a
+    part for which that lowers the likelihood goes on from its last plain step.
     """
     chances = np.tile(START, (parts, 1))
-    columns = [f"c{k}" for k in range(9)]
-
     for _ in range(MOST_ROUNDS):
-
-        def run(batches: Iterator[pa.RecordBatch], chances: np.ndarray = chances) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((9, parts))
-            for batch in batches:
-                part = batch.column("part_no").to_numpy()
-                total += expected_counts(trace(batch.column("outcomes"), chances[part]), part, batch.column("students").to_numpy(), parts)
-            seen = np.flatnonzero(total.any(0))
-            yield pa.record_batch([seen.astype(np.int32), *total[:, seen]], ["part_no", *columns])
-
-        sums = patterns.mapInArrow(run, "part_no int, " + ", ".join(f"{c} double" for c in columns)).groupBy("part_no").agg(*(F.sum(c) for c in columns))
-        found = np.zeros((parts, 9))
-        for part_no, *values in sums.collect():  # one row for each part of the course
-            found[part_no] = values
-        likelihood = found[:, 8].sum() + (FOR * np.log(chances) + AGAINST * np.log(1 - chances)).sum()
-        yes, no = found[:, 0:8:2] + FOR, found[:, 1:8:2] + AGAINST
-        moved, chances = chances, yes / (yes + no)
-        yield chances, float(likelihood)
-        if np.abs(moved - chances).max(initial=0) < TOLERANCE:
+        once, likelihood = maximise(patterns, chances)
+        yield once, float(likelihood.sum())
+        step = once - chances
+        if np.abs(step).max(initial=0) < TOLERANCE:
             return
+        twice, plain = maximise(patterns, once)
+        bend = twice - once - step
+        far = np.maximum(np.linalg.norm(step, axis=1) / np.maximum(np.linalg.norm(bend, axis=1), 1e-12), 1)[:, None]
+        jump = np.clip(chances + 2 * far * step + far**2 * bend, 0.001, 0.999)
+        ahead, jumped = maximise(patterns, jump)
+        chances = np.where((jumped >= plain)[:, None], ahead, twice)
 
 
 def knowledge_tracing(log: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hintlab.functions.predicates import is_submission, is_wrong
-from hintlab.operators.keys import PART, STUDENT, unpack
+from hintlab.operators.keys import PART, STUDENT
 from hintlab.operators.sql_common import FLAGGED_RECORDS
 from hintlab.session import stored
 
@@ -17,35 +17,37 @@ def shared_mistakes(log: DataFrame, least: float = LEAST) -> DataFrame:
     """Pairs whose mistakes have a weighted similarity of ``least`` or more.
 
     A mistake weighs the more, the fewer students made it. Each student's mistakes are put in
-    order, rarest first. The rarest one that a pair shares can't lie so far down either list that what
-    follows weighs too little; only students who meet within that part are compared, so
-    answers that everybody gives don't pair everybody.
+    one common order, rarest first, and the last ones, which together weigh less than ``least`` of the
+    whole, are set aside: a pair that shares only those isn't similar enough. So answers that
+    everybody gives don't pair everybody. Pairs that share enough of the others to
+    reach ``least`` are then compared in full.
     """
     wrong = log.where(is_submission() & is_wrong() & F.col("attempt").isNotNull())
     made = stored(wrong.select(F.struct(*STUDENT).alias("student"), *PART, "attempt").distinct(), "mistakes")
-    students = made.select("student").distinct().count()
+    students = stored(made.select("student").distinct().withColumn("id", F.monotonically_increasing_id()), "students")
     mistakes = made.groupBy(*PART, "attempt").agg(F.count(F.lit(1)).alias("m")).withColumn("mistake", F.monotonically_increasing_id())
-    mistakes = stored(mistakes.withColumn("weight", F.log(F.lit(float(students)) / F.col("m"))), "mistake-weights")
-    weighed = made.join(mistakes, [*PART, "attempt"]).select("student", "mistake", "m", "weight")
+    mistakes = stored(mistakes.withColumn("weight", F.log(F.lit(float(students.count())) / F.col("m"))), "mistake-weights")
+    weighed = made.join(students, "student").join(mistakes, [*PART, "attempt"]).select("id", "mistake", "m", "weight")
 
-    by_student = Window.partitionBy("student")
+    by_student = Window.partitionBy("id")
     onwards = by_student.orderBy(F.desc("m"), F.desc("mistake")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lists = stored(weighed.withColumns({"total": F.sum("weight").over(by_student), "rest": F.sum("weight").over(onwards)}), "weighed-mistakes")
-    posted = lists.where((F.col("weight") > 0) & (F.col("rest") >= least * F.col("total") - 1e-9)).select("student", "mistake", "total", "rest")
-    sides = [posted.select("mistake", *(F.col(c).alias(f"{c}_{side}") for c in ("student", "total", "rest"))) for side in "ab"]
-    # From the first shared mistake on, no more can be shared than the lighter rest.
-    enough = F.least("rest_a", "rest_b") * (1 + least) >= least * (F.col("total_a") + F.col("total_b")) - 1e-9
-    pairs = sides[0].join(sides[1], "mistake").where((F.col("student_a") < F.col("student_b")) & enough).select("student_a", "student_b").distinct()
+    posted = lists.where((F.col("weight") > 0) & (F.col("rest") >= least * F.col("total") - 1e-9))
+    a, b = (posted.select("mistake", F.col("id").alias(side), F.col("total").alias(f"total_{side}"), *more) for side, more in (("a", ["weight"]), ("b", [])))
+    lighter, heavier, both = F.least("total_a", "total_b"), F.greatest("total_a", "total_b"), F.col("total_a") + F.col("total_b")
+    met = a.join(b, "mistake").where((F.col("a") < F.col("b")) & (lighter >= least * heavier - 1e-9))
+    met = met.groupBy("a", "b", "total_a", "total_b").agg(F.sum("weight").alias("weight"))
+    # What was set aside adds less than ``least`` of the heavier list.
+    close = stored(met.where((F.col("weight") + least * heavier) * (1 + least) >= least * both - 1e-9).drop("weight"), "close-pairs")
 
-    whole = lists.groupBy("student").agg(F.collect_list(F.struct("mistake", "weight")).alias("made"), F.max("total").alias("total"))
+    whole = lists.select("mistake", "weight", F.col("id").alias("a"))
+    shared = close.join(whole, "a").join(whole.select("mistake", F.col("a").alias("b")), ["b", "mistake"])
+    found = shared.groupBy("a", "b", "total_a", "total_b").agg(F.count(F.lit(1)).alias("shared"), F.sum("weight").alias("weight"))
+    found = found.withColumn("similarity", F.col("weight") / (both - F.col("weight"))).where(F.col("similarity") >= least)
     for side in "ab":
-        pairs = pairs.join(whole.select(*(F.col(c).alias(f"{c}_{side}") for c in whole.columns)), f"student_{side}")
-    both = F.array_intersect("made_a", "made_b")
-    found = pairs.select("student_a", "student_b", "total_a", "total_b", both.alias("both"))
-    weight = F.aggregate("both", F.lit(0.0), lambda total, x: total + x["weight"])
-    found = found.withColumn("weight", weight).withColumn("similarity", F.col("weight") / (F.col("total_a") + F.col("total_b") - F.col("weight")))
-    names = [c.alias(f"{name}_{side}") for side in "ab" for c, name in zip(unpack(f"student_{side}", STUDENT), STUDENT)]
-    return found.where(F.col("similarity") >= least).select(*names, F.size("both").cast("long").alias("shared"), "similarity")
+        found = found.join(students.select(F.col("id").alias(side), F.col("student").alias(f"student_{side}")), side)
+    ends = {"a": F.least("student_a", "student_b"), "b": F.greatest("student_a", "student_b")}
+    return found.select(*(student[c].alias(f"{c}_{side}") for side, student in ends.items() for c in STUDENT), "shared", "similarity")
 
 
 SHARED_MISTAKES_SQL = f"""WITH {FLAGGED_RECORDS},
