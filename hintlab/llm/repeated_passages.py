@@ -32,7 +32,7 @@ SLICE = 2 << 20
 #: Suffixes that a task gathers before it sends a run.
 RUN = 100_000
 #: Suffixes that a task merges, about.
-PART = 200_000
+PART = 50_000
 _PLACE = U64((1 << 31) - 1)
 
 
