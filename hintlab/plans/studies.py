@@ -15,6 +15,7 @@ from hintlab.operators import (
     grader_match,
     hazard,
     hint_effects,
+    regrade,
     release,
     shared_mistakes as sharing,
     slips,
@@ -81,6 +82,14 @@ def match_grader_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return grader_match.match_grader_log(records, _log(spark, data_dir))
 
 
+def regrade_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the disputed grades and, beside them, the submissions that can't be recomputed."""
+    path = new_run_dir(spark, "regrade_submissions")
+    contested = regrade.contested_grades(_log(spark, data_dir))
+    contested.write.partitionBy("readable").parquet(path)
+    return spark.read.schema(contested.schema).parquet(path).where("readable").drop("readable")
+
+
 def typing_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return slips.typing_errors(_log(spark, data_dir))
 
