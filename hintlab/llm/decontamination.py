@@ -21,39 +21,75 @@ from pyspark.sql import functions as F
 from hintlab.llm.bytehash import ALNUM_BYTES, Texts, find_words, text_slices
 from hintlab.llm.fm_index import FMIndex
 from hintlab.llm.repeated_passages import cut, text_of
+from hintlab.llm.tables import saved
 
 #: Bytes of benchmark text that are searched in one pass.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
+#: Passes that follow each other in one task; then documents are saved, as each pass adds a Python worker.
+PASSES = 4
 HITS = "hits array<struct<first:int,last:int,start:int,end:int>>"
 
 
+def equal_windows(sequence: np.ndarray, width: int) -> np.ndarray:
+    """A number for the ``width`` values from each place on, the same where they are the same.
+
+    Windows are put together from shorter ones of 1, 2, 4 and so on, so memory doesn't grow
+    with ``width``. Places too near the end get numbers that mean nothing.
+    """
+
+    def pairs(left: np.ndarray, right: np.ndarray, shift: int) -> np.ndarray:
+        after = np.zeros_like(right)
+        after[: max(len(right) - shift, 0)] = right[shift:]
+        return np.unique(left * (len(right) + 1) + after, return_inverse=True)[1]
+
+    part, size = np.unique(sequence, return_inverse=True)[1], 1
+    found, taken = np.zeros(len(sequence), np.int64), 0
+    while True:
+        if width & size:
+            found, taken = pairs(found, part, taken), taken + size
+        if 2 * size > width:
+            return found
+        part, size = pairs(part, part, size), 2 * size
+
+
+def places_in(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ``counts`` things in each group: every thing's group and its place there."""
+    group = np.repeat(np.arange(len(counts)), counts)
+    return group, np.arange(len(group)) - (counts.cumsum() - counts)[group]
+
+
 class Phrases:
-    """All windows of ``width`` words of some items, as rows of word numbers."""
+    """All windows of ``width`` words of some items.
+
+    The items' words are kept once, as numbers in a row; a phrase is a place there. Shorter
+    items are padded with -1 on the left.
+    """
 
     def __init__(self, ids: list[str | None], texts: list[str | None], width: int) -> None:
-        windows, owners = [], []
+        hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for part in text_slices(pa.array(texts, pa.string())):
             words = find_words(part, ALNUM_BYTES)
-            for k, (a, b) in enumerate(zip(words.first, words.first[1:])):
-                for at in range(a, max(b - width, a) + 1 if b > a else a):
-                    row = words.hash[at : min(at + width, b)]
-                    windows.append(np.pad(row, (width - len(row), 0)))
-                    owners.append((part.rows.start + k, len(row)))
+            hashes.append(words.hash)
+            sizes.append(np.diff(words.first))
+        size = np.concatenate(sizes)
         self.ids, self.width = ids, width
-        rows = np.array(windows, np.uint64).reshape(-1, width)
-        owner, length = np.array(owners, np.int64).reshape(-1, 2).T
-        used = np.arange(width) >= width - length[:, None]
-        self.vocabulary = np.unique(rows[used])
-        rows = np.where(used, np.searchsorted(self.vocabulary, rows) + 2, -1)
-        self.rows, nth = np.unique(rows, axis=0, return_inverse=True)
-        self.length = (self.rows >= 0).sum(1)
+        self.vocabulary, number = np.unique(np.concatenate(hashes), return_inverse=True)
+        room = np.where(size > 0, np.maximum(size, width), 0)
+        begin = room.cumsum() - room
+        item, place = places_in(size)
+        self.words = np.full(room.sum(), -1, np.int32)
+        self.words[(begin + room - size)[item] + place] = number + 2
+        item, place = places_in(np.where(size > 0, room - width + 1, 0))
+        start = begin[item] + place
+        _, first, nth = np.unique(equal_windows(self.words, width)[start], return_index=True, return_inverse=True)
+        self.start, self.length = start[first], np.minimum(size, width)[item[first]]
         order = np.argsort(nth, kind="stable")
-        self.owner, self.owned = owner[order], np.searchsorted(nth[order], np.arange(len(self.rows) + 1))
+        self.owner, self.owned = item[order], np.searchsorted(nth[order], np.arange(len(first) + 1))
 
     def find(self, hashes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(first word, phrase)`` of every occurrence among the words of a shard."""
         none = np.zeros(0, np.int64)
-        if not len(self.rows) or not len(hashes):
+        if not len(self.start) or not len(hashes):
             return none, none
         number = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         known = self.vocabulary[number] == hashes
@@ -68,12 +104,15 @@ class Phrases:
         word = np.arange(first[-1]) - np.repeat(first[:-1] + 1 - start, size + 1)
         sequence = number[word] + 2
         sequence[first[:-1]] = 1
+        # Only phrases all of whose words are in the shard can be; the last place is for padding.
+        present = np.zeros(len(self.vocabulary) + 3, bool)
+        present[sequence] = present[-1] = True
+        absent = np.concatenate(([0], (~present[self.words]).cumsum()))
+        possible = np.flatnonzero(absent[self.start + self.width] == absent[self.start])
         index = FMIndex(sequence)
-        low, high = index.search(self.rows)
-        count = high - low
-        phrase = np.repeat(np.arange(len(count)), count)
-        suffix = np.repeat(low - np.concatenate(([0], count.cumsum()[:-1])), count) + np.arange(count.sum())
-        return word[index.locate(suffix)], phrase
+        low, high = index.search(self.words[self.start[possible][:, None] + np.arange(self.width)])
+        nth, place = places_in(high - low)
+        return word[index.locate(low[nth] + place)], possible[nth]
 
 
 def search_shard(phrases: Phrases, texts: Texts, old: pa.Array, named: pa.Array) -> list[pa.Array]:
@@ -129,6 +168,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFr
         {"n_words": F.lit(0).cast("long"), "hits": F.expr(f"cast(array() as {HITS[5:]})"), "items": F.expr("cast(array() as array<string>)")}
     )
     for block in range(blocks):
+        if block and block % PASSES == 0:
+            found = saved(found, "benchmark-hits")
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         phrases = docs.sparkSession.sparkContext.broadcast(Phrases([x.item_id for x in own], [x.text for x in own], width))
 

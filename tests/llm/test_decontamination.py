@@ -23,6 +23,13 @@ def test_index_finds_every_place(sequence, phrase):
     assert places == [k for k in range(len(sequence)) if sequence[k : k + len(phrase)] == phrase]
 
 
+@given(st.lists(st.integers(-1, 2), min_size=1, max_size=40), st.integers(1, 11))
+def test_equal_windows_have_equal_numbers(values, width):
+    numbers = dc.equal_windows(np.array(values), width)
+    windows = [tuple(values[k : k + width]) for k in range(len(values) - width + 1)]
+    assert len(set(windows)) == len(set(numbers[: len(windows)])) == len(set(zip(windows, numbers)))
+
+
 def words(text):
     return re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
