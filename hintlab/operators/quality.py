@@ -14,15 +14,30 @@ from hintlab.sources.attempt_log import distinct_records
 
 LATE_AFTER_SECONDS = 3600
 VERY_LATE_AFTER_SECONDS = 86400
+#: Log positions of an episode that one task puts in order.
+STRETCH = 10_000
 
 
 def _inversions(recs: DataFrame) -> DataFrame:
-    """Per episode (NULL-ts records skipped): records with ts and log-order inversions."""
-    timed = recs.where(F.col("ts").isNotNull())
-    w = Window.partitionBy(*EPISODE).orderBy(log_position())
+    """Per episode (NULL-ts records skipped): records with ts and log-order inversions.
+
+    Episodes are cut into stretches of log positions, so that no task sorts an account that
+    never stops submitting. Each stretch is then compared with the one before.
+    """
+    timed = recs.where(F.col("ts").isNotNull()).withColumns(
+        {"stretch": F.expr(f"seq div {STRETCH}"), "position": log_position()}
+    )
+    w = Window.partitionBy(*EPISODE, "stretch").orderBy("position")
     marked = timed.withColumn("inverted", F.col("ts") < F.lag("ts").over(w))
-    return marked.groupBy(*EPISODE).agg(
-        F.count(F.lit(1)).alias("events"), F.count_if("inverted").alias("inversions")
+    stretches = marked.groupBy(*EPISODE, "stretch").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if("inverted").alias("inside"),
+        F.min_by("ts", "position").alias("first_ts"),
+        F.max_by("ts", "position").alias("last_ts"),
+    )
+    before = F.lag("last_ts").over(Window.partitionBy(*EPISODE).orderBy("stretch"))
+    return stretches.withColumn("inverted", F.col("first_ts") < before).groupBy(*EPISODE).agg(
+        F.sum("events").alias("events"), (F.sum("inside") + F.count_if("inverted")).alias("inversions")
     )
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from hintlab.functions.predicates import is_correct, is_hint, is_wrong, log_position
 from hintlab.functions.timeutil import seconds_between
 from hintlab.operators.keys import EPISODE, TIMELINE, key_struct, unpack
+from hintlab.operators.ranking import global_rank
 from hintlab.operators.sql_common import (
     EPISODE_COLS,
     EPISODE_JOIN,
@@ -31,7 +32,6 @@ from hintlab.operators.sql_common import (
     solved_timelines_sql,
 )
 from hintlab.sources.attempt_log import distinct_records
-from pyspark.sql import Window
 
 ORIGIN = "2016-11-01 00:00:00"
 KINDS = (("hint", is_hint), ("wrong", is_wrong), ("correct", is_correct))
@@ -177,15 +177,10 @@ def timeline_anchors(log: DataFrame, origin: str = ORIGIN) -> DataFrame:
 
 def student_timeline(log: DataFrame, origin: str = ORIGIN) -> DataFrame:
     """Each timeline's records, newest first on the rebased clock, numbered from 1."""
-    rebased = rebase_timestamps(log, origin).select(
-        "event_id", *unpack("episode", EPISODE), "rebased_ts", "seq"
-    )
-    w = Window.partitionBy(*TIMELINE).orderBy(
-        F.col("rebased_ts").desc(), F.col("part").desc(), F.col("seq").desc(), F.col("event_id").desc()
-    )
-    return rebased.select(
-        "event_id", *TIMELINE, "part", "rebased_ts", F.row_number().over(w).cast("long").alias("position")
-    )
+    rebased = rebase_timestamps(log, origin).select("event_id", *unpack("episode", EPISODE), "rebased_ts", "seq")
+    ranked = global_rank(rebased, ["rebased_ts", "part", "seq", "event_id"], "oldest_first", TIMELINE, "records")
+    position = (F.col("records") - F.col("oldest_first") + 1).alias("position")
+    return ranked.select("event_id", *TIMELINE, "part", "rebased_ts", position)
 
 
 # Reference SQL of the operators above, for the DuckDB cross-check.

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from hintlab.functions import timeutil
 from hintlab.functions.predicates import log_position
+from hintlab.operators import quality
 from hintlab.operators.activity import study_sessions
 from hintlab.operators.ranking import global_rank
 from hintlab.operators.solve_times import write_results_json
 from hintlab.plans import solve_times as solve_time_jobs
 from hintlab.schema import ATTEMPT_LOG
+from hintlab.sources.tables import read_table
 from hintlab.streaming import ingest, live
 from hintlab.streaming.sources import read_log_stream
+from tests.oracle import assert_same_rows
 
 DAY = datetime(2016, 10, 3)
 
@@ -40,6 +43,13 @@ def test_ranks_lose_no_row(spark, merge):
         spark.conf.unset(key)
 
 
+def test_inversions_across_stretches(spark, small_dir, odd_dir, monkeypatch):
+    monkeypatch.setattr(quality, "STRETCH", 2)
+    for folder in (small_dir, odd_dir):
+        log = read_table(spark, folder, "attempt_log")
+        assert_same_rows(quality.out_of_order_episodes(log), quality.OUT_OF_ORDER_EPISODES_SQL, folder)
+
+
 def test_times_ignore_the_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")  # skips this hour
     try:
