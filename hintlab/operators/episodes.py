@@ -86,8 +86,12 @@ def _attempt_anchors(recs: DataFrame) -> DataFrame:
 
 def events_between_anchors(log: DataFrame) -> DataFrame:
     """The records the attempts report counts, each with its episode's cohort."""
+    return _counted(with_flags(log))
+
+
+def _counted(flagged: DataFrame) -> DataFrame:
     flags = ("is_hint", "is_submission", "is_wrong", "is_correct")
-    recs = distinct_records(with_flags(log), [*EPISODE, "event_id", "seq", "ts", *flags]).withColumn(
+    recs = distinct_records(flagged, [*EPISODE, "event_id", "seq", "ts", *flags]).withColumn(
         "episode", key_struct(EPISODE)
     )
     anchors = _attempt_anchors(recs)
@@ -109,7 +113,12 @@ def events_between_anchors(log: DataFrame) -> DataFrame:
 
 def attempts_to_solve(log: DataFrame) -> DataFrame:
     """Per kept episode: its key, cohort and number of tries."""
-    counted = events_between_anchors(log)
+    return attempts_of_flagged(with_flags(log))
+
+
+def attempts_of_flagged(flagged: DataFrame) -> DataFrame:
+    """``attempts_to_solve`` for records that already have the flags of ``with_flags``."""
+    counted = _counted(flagged)
     per_episode = counted.groupBy("episode", "cohort").agg(F.count(F.lit(1)).alias("attempts"))
     return per_episode.select(*unpack("episode", EPISODE), "cohort", "attempts")
 

@@ -47,8 +47,8 @@ def hourly_submissions_watermarked(spark: SparkSession, data_dir: str) -> DataFr
 
 def live_attempts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "live_attempts_report")
-    live.live_attempts_report(_log_stream(spark, data_dir), f"{run}/deltas", f"{run}/checkpoint").awaitTermination()
-    return live.read_live_attempts_report(spark, f"{run}/deltas")
+    live.live_attempts_report(_log_stream(spark, data_dir), f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return live.read_live_attempts_report(spark, f"{run}/table")
 
 
 def live_hint_response(spark: SparkSession, data_dir: str) -> DataFrame:

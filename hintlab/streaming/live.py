@@ -1,33 +1,22 @@
 """Streaming jobs over the attempt log.
 
-Each job reads the log as a stream (new files as they land), removes replayed
-deliveries with a stateful ``dropDuplicates`` on ``event_id`` and keeps its
-progress and state in a checkpoint folder, so a restarted job neither loses
-nor double-counts records.
+Each job reads the log as a stream (new files as they land), counts replayed
+deliveries once, by ``event_id``, and keeps its progress in a checkpoint folder,
+so a restarted job neither loses nor double-counts records.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hintlab.functions.predicates import is_correct, is_hint, is_submission, is_wrong
+from hintlab.functions.predicates import is_correct, is_hint, is_submission, with_flags
 from hintlab.functions.timeutil import ratio
-from hintlab.operators.keys import EPISODE
+from hintlab.operators.episodes import attempts_of_flagged
+from hintlab.operators.keys import EPISODE, key_struct, unpack
 from hintlab.streaming.sources import latest_rows, write_batch
 
-# The per-episode state function runs in Python workers; shipping this module by
-# value lets executors run it without the package installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 STUCK_HINTS = 3
 # A record may arrive two hours after its hour has ended, when records of the next hour
 # but two are already there; one second more keeps the hour open until then.
@@ -197,112 +186,64 @@ def final_hourly_counts(spark: SparkSession, out: str, log: DataFrame) -> DataFr
     return closed.unionByName(still_open)
 
 
-# Per-episode state of the live attempts report: the episode's distinct records
-# and the contribution it last reported.
-_STATE_SCHEMA = (
-    "event_ids array<bigint>, seqs array<bigint>, ts array<bigint>, kinds array<int>, "
-    "cohort string, attempts bigint"
+_FLAGS = ["is_hint", "is_submission", "is_wrong", "is_correct"]
+_RECORDS = (
+    "week int, problem int, part int, student_id string, username string, event_id long, seq long, ts timestamp_ntz, "
+    "is_hint boolean, is_submission boolean, is_wrong boolean, is_correct boolean, batch_id long"
+)
+_ATTEMPTS = (
+    "week int, problem int, part int, student_id string, username string, cohort string, attempts long, batch_id long"
 )
-_DELTA_SCHEMA = "cohort string, episodes bigint, total_attempts bigint"
-_HINT, _WRONG, _CORRECT, _SUBMISSION, _NO_TS = 1, 2, 4, 8, 16
-
-
-def _episode_attempts(ids, seqs, ts, kinds) -> tuple[str, int] | None:
-    """Cohort and tries of one episode, or None when it is not kept."""
-    order = np.lexsort((ids, seqs))
-    kinds_o, ts_o = kinds[order], ts[order]
-    hinted = bool((kinds & _HINT).any())
-
-    def first(flag: int):
-        hit = np.nonzero(kinds_o & flag)[0]
-        if not len(hit) or kinds_o[hit[0]] & _NO_TS:
-            return None
-        return ts_o[hit[0]]
-
-    start = first(_HINT if hinted else _WRONG)
-    end = first(_CORRECT)
-    if start is None or end is None:
-        return None
-    in_range = (ts >= start) & (ts <= end) & ((kinds & _NO_TS) == 0)
-    if hinted:
-        in_range &= (kinds & _SUBMISSION) > 0
-    n = int(in_range.sum())
-    return ("hint" if hinted else "no_hint", n) if n else None
-
-
-def _update_episode(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        ids, seqs, ts, kinds, cohort, attempts = state.get
-        ids, seqs, ts, kinds = (np.asarray(x, dtype=np.int64) for x in (ids, seqs, ts, kinds))
-    else:
-        ids = seqs = ts = kinds = np.zeros(0, dtype=np.int64)
-        cohort, attempts = None, None
-    for pdf in batches:
-        ids = np.concatenate([ids, pdf["event_id"].to_numpy(np.int64)])
-        seqs = np.concatenate([seqs, pdf["seq"].to_numpy(np.int64)])
-        ts = np.concatenate([ts, pdf["ts_us"].fillna(0).to_numpy(np.int64)])
-        kinds = np.concatenate([kinds, pdf["kind"].to_numpy(np.int64)])
-    ids, first = np.unique(ids, return_index=True)
-    seqs, ts, kinds = seqs[first], ts[first], kinds[first]
-    now = _episode_attempts(ids, seqs, ts, kinds)
-    deltas = []
-    if cohort is not None:
-        deltas.append((cohort, -1, -int(attempts)))
-    if now is not None:
-        deltas.append((now[0], 1, now[1]))
-    state.update(
-        (ids.tolist(), seqs.tolist(), ts.tolist(), kinds.tolist(),
-         now[0] if now else None, now[1] if now else None)
-    )
-    if deltas and not (len(deltas) == 2 and deltas[0][0] == deltas[1][0] and -deltas[0][2] == deltas[1][2]):
-        yield pd.DataFrame(deltas, columns=["cohort", "episodes", "total_attempts"])
+
+
+def _changed_attempts(spark: SparkSession, records: str, batch_id: int) -> DataFrame:
+    """Tries of each episode that a batch added records to; NULL if the episode is not kept."""
+    known = spark.read.schema(_RECORDS).parquet(records).where(F.col("batch_id") <= batch_id)
+    if batch_id == 0:  # every record is new
+        return attempts_of_flagged(known)
+    added = known.where(F.col("batch_id") == batch_id)
+    weeks = [row.week for row in added.select("week").distinct().collect()]
+    changed = added.select(key_struct(EPISODE).alias("episode")).distinct()
+    whole = known.where(F.col("week").isin(weeks) | F.col("week").isNull())
+    whole = whole.withColumn("episode", key_struct(EPISODE)).join(changed, "episode", "left_semi")
+    tries = attempts_of_flagged(whole).select(key_struct(EPISODE).alias("episode"), "cohort", "attempts")
+    return changed.join(tries, "episode", "left").select(*unpack("episode", EPISODE), "cohort", "attempts")
 
 
 def live_attempts_report(
-    stream: DataFrame, deltas: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keeps the attempts report current as records arrive.
 
-    Per episode, a stateful operator holds the distinct records seen so far
-    and emits how the episode's contribution to the report changed (a
-    retraction of the old one and the new one).  A late record that moves an
-    anchor therefore corrects the report.  The deltas are appended exactly
-    once; ``read_live_attempts_report`` sums them.
+    Each micro-batch adds its records to ``table/records``, stored by week, and counts the
+    tries of the episodes it changed anew, from all of their records.  A late record that
+    moves an anchor therefore corrects the report, and a replayed one changes nothing.
+    The counts are upserted into ``table/attempts``; ``read_live_attempts_report`` sums them.
+    No episode is held in memory as a whole, however many records it has.
     """
-    kind = (
-        F.when(is_hint(), _HINT).otherwise(0)
-        + F.when(is_wrong(), _WRONG).otherwise(0)
-        + F.when(is_correct(), _CORRECT).otherwise(0)
-        + F.when(is_submission(), _SUBMISSION).otherwise(0)
-        + F.when(F.col("ts").isNull(), _NO_TS).otherwise(0)
-    )
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    records = stream.select(
-        *EPISODE, "event_id", "seq",
-        F.timestamp_diff("MICROSECOND", epoch, F.col("ts")).alias("ts_us"),
-        kind.cast("int").alias("kind"),
-    )
-    changes = records.groupBy(*EPISODE).applyInPandasWithState(
-        _update_episode, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    spark = stream.sparkSession
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{table}/records", batch_id, ("week",))
+        write_batch(_changed_attempts(spark, f"{table}/records", batch_id), f"{table}/attempts", batch_id)
+
     writer = (
-        changes.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", deltas)
+        with_flags(stream)
+        .select(*EPISODE, "event_id", "seq", "ts", *_FLAGS)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(update)
     )
     return _run(writer, available_now)
 
 
-def read_live_attempts_report(spark: SparkSession, deltas: str) -> DataFrame:
-    """The current attempts report: the sum of all episode contribution changes."""
-    totals = spark.read.parquet(deltas).groupBy("cohort").agg(
-        F.sum("episodes").cast("long").alias("episodes"),
-        F.sum("total_attempts").cast("long").alias("total_attempts"),
-    )
-    return totals.where(F.col("episodes") > 0).withColumn(
-        "mean_attempts", ratio("total_attempts", "episodes")
+def read_live_attempts_report(spark: SparkSession, table: str) -> DataFrame:
+    """The current attempts report: the latest count of each episode, summed by cohort."""
+    current = latest_rows(spark.read.schema(_ATTEMPTS).parquet(f"{table}/attempts"), EPISODE)
+    totals = current.where(F.col("attempts").isNotNull()).groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.sum("attempts").alias("total_attempts"),
     )
+    return totals.withColumn("mean_attempts", ratio("total_attempts", "episodes"))
 
 
 # Reference SQL of the final tables above, for the DuckDB cross-check.

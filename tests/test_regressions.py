@@ -111,6 +111,25 @@ def test_late_records_count_however_files_arrive(spark, tmp_path):
     assert sorted((r.window_start.hour, r.records) for r in final.collect()) == [(10, 2), (12, 1), (13, 1), (20, 1), (23, 1)]
 
 
+def test_live_report_counts_only_changed_episodes_anew(spark, tmp_path):
+    def at(second):
+        return DAY + timedelta(seconds=second)
+
+    other = {"student_id": "2", "username": None}
+    first = [event(1, at(0)), event(2, at(10)), event(3, at(20), score="1"), event(11, at(0), **other), event(12, at(9), score="1", **other)]
+    # A replay, and records that were logged before the first ones.
+    late = [[first[0], event(4, at(15), seq=0)], [event(5, at(-5), seq=0, score="1", **other)]]
+    reports = []
+    for rows in (first, *late):  # each run goes on from the checkpoint
+        log_frame(spark, rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+        stream = read_log_stream(spark, f"{tmp_path}/log")
+        live.live_attempts_report(stream, f"{tmp_path}/table", f"{tmp_path}/state").awaitTermination()
+        reports.append([tuple(r) for r in live.read_live_attempts_report(spark, f"{tmp_path}/table").collect()])
+    assert reports == [[("no_hint", 2, 5, 2.5)], [("no_hint", 2, 4, 2.0)], [("no_hint", 1, 2, 2.0)]]
+    counted = spark.read.parquet(f"{tmp_path}/table/attempts").orderBy("batch_id", "student_id").collect()
+    assert [(r.batch_id, r.student_id, r.attempts) for r in counted] == [(0, "1", 3), (0, "2", 2), (1, "1", 2), (2, "2", None)]
+
+
 def test_exported_lines_have_every_key(spark, tmp_path):
     write_results_json(spark.createDataFrame([("1", None)], "id string, username string"), f"{tmp_path}/x")
     lines = [line for f in Path(f"{tmp_path}/x").glob("part-*") for line in f.read_text().splitlines()]
