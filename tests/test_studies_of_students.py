@@ -54,6 +54,12 @@ def test_nearest_event_across_days_and_ties(spark):
     assert got == {0: (1, -60), 1: (2, -60), 2: (1, 1499 * 60), 3: (2, -2499 * 60), 4: (4, 2499 * 60), 5: (4, -4000 * 60), 9: (None, None)}
 
 
+def test_students_of_different_blocks_are_compared(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(sharing, "BLOCK", 100)
+    assert read_table(spark, small_dir, "attempt_log").count() > 10 * sharing.BLOCK
+    assert_same_rows(studies.shared_mistakes(spark, small_dir), sharing.SHARED_MISTAKES_SQL, small_dir)
+
+
 def test_one_edit_in_texts_of_any_length(spark):
     long = "ab" * 3000
     right = ["", "a", "12.5", "né", long]
