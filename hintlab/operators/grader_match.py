@@ -31,18 +31,19 @@ def match_grader_log(records: DataFrame, log: DataFrame) -> DataFrame:
 
     event = F.when(F.col("event_id").isNotNull(), F.struct("ts", "event_id"))
     days = both.groupBy(*KEY, "day").agg(F.min(event).alias("first"), F.max(event).alias("last"), F.count("line_id").alias("lines"))
-    by_day = Window.partitionBy(*KEY).orderBy("day")
+    # What comes later is sought backwards in time: a frame that runs to the end would be read anew for every row.
+    by_day, from_last_day = (Window.partitionBy(*KEY).orderBy(x).rowsBetween(Window.unboundedPreceding, -1) for x in (F.asc("day"), F.desc("day")))
     days = days.withColumns(
         {
-            "past": F.last("last", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
-            "future": F.first("first", ignorenulls=True).over(by_day.rowsBetween(1, Window.unboundedFollowing)),
+            "past": F.last("last", ignorenulls=True).over(by_day),
+            "future": F.last("first", ignorenulls=True).over(from_last_day),
         }
     ).where("lines > 0")
-    by_time = Window.partitionBy(*KEY, "day").orderBy("ts")
+    by_time, from_last = (Window.partitionBy(*KEY, "day").orderBy(x).rangeBetween(Window.unboundedPreceding, Window.currentRow) for x in (F.asc("ts"), F.desc("ts")))
     near = both.withColumns(
         {
-            "before": F.last(event, ignorenulls=True).over(by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
-            "after": F.first(event, ignorenulls=True).over(by_time.rangeBetween(Window.currentRow, Window.unboundedFollowing)),
+            "before": F.last(event, ignorenulls=True).over(by_time),
+            "after": F.last(event, ignorenulls=True).over(from_last),
         }
     ).where("line_id IS NOT NULL").drop("event_id")
 

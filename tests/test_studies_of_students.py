@@ -54,6 +54,12 @@ def test_nearest_event_across_days_and_ties(spark):
     assert got == {0: (1, -60), 1: (2, -60), 2: (1, 1499 * 60), 3: (2, -2499 * 60), 4: (4, 2499 * 60), 5: (4, -4000 * 60), 9: (None, None)}
 
 
+def test_no_event_is_sought_through_the_rest_of_the_day(spark, small_dir):
+    """A frame that runs to the end of its group is read anew for every row."""
+    plan = studies.match_grader_log(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding$" in plan and "unboundedfollowing$" not in plan
+
+
 def test_students_of_different_blocks_are_compared(spark, small_dir, monkeypatch):
     monkeypatch.setattr(sharing, "BLOCK", 100)
     assert read_table(spark, small_dir, "attempt_log").count() > 10 * sharing.BLOCK
