@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from hintlab.llm.repeated_passages import remove_repeats, repeated_passages
+from hintlab.llm.bytehash import powers, text_slices
+from hintlab.llm.repeated_passages import SLICE, anchors, remove_repeats, repeated_passages
 from hintlab.llm.sorted_runs import common_prefix, front_code, merge_runs
 
 
@@ -20,6 +23,17 @@ def test_merge_is_a_sort(runs):
         assert shared == common_prefix(a, b)
 
 
+def test_anchors_take_little_memory():
+    text = random.Random(5).randbytes(SLICE // 2).hex()
+    [texts] = text_slices(pa.array([text]), SLICE)
+    powers(len(text) + 1)  # kept from one slice to the next
+    tracemalloc.start()
+    places, _ = anchors(texts, 250)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(places) > len(text) // 250 and peak < 32 << 20
+
+
 def brute_force(texts, length):
     texts = [(text or "").encode() for text in texts]
     seen = Counter(t[k : k + length] for t in texts for k in range(len(t) - length + 1))
