@@ -193,8 +193,9 @@ def remove_benchmark(docs: DataFrame, items: DataFrame, width: int = 10) -> Data
     """
     key = F.xxhash64("doc_id", "text").alias("_row")
     clean = text_of(cut("text", "hits.start", "hits.end"))
-    found = benchmark_hits(docs, items, width).where(F.size("hits") > 0)
-    cleaned = found.select(key, clean.alias("_clean")).dropDuplicates(["_row"])
+    # Cut after the shuffle, so that no task has Python workers for the search and the cut at once.
+    found = benchmark_hits(docs, items, width).where(F.size("hits") > 0).select(key, "text", "hits").dropDuplicates(["_row"])
+    cleaned = found.select("_row", clean.alias("_clean"))
     joined = docs.withColumn("_row", key).join(cleaned, "_row", "left")
     return joined.withColumn("text", F.coalesce("_clean", "text")).select(docs.columns)
 

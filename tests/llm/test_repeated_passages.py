@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from hintlab.llm.bytehash import powers, text_slices
-from hintlab.llm.repeated_passages import SLICE, anchors, remove_repeats, repeated_passages
+from hintlab.llm.repeated_passages import SLICE, anchors, remove_repeats, repeated_passages, suffix_runs
 from hintlab.llm.sorted_runs import common_prefix, front_code, merge_runs
 
 
@@ -78,3 +78,29 @@ def test_removal_keeps_rows_and_columns(spark):
         f"Row(doc_id={i}, text={t!r}, repeats={r!r})" for i, t, r in [(1, "", "a"), (1, "", "a"), (None, "b", None), (3, None, "c")]
     )
     assert remove_repeats(docs.limit(0), 40).count() == 0
+
+
+class OneTask:
+    """Gives its batches to a function as a task of ``mapInArrow`` does."""
+
+    def __init__(self, *batches):
+        self.batches = batches
+
+    def mapInArrow(self, run, schema):
+        return run(iter(self.batches))
+
+
+def test_a_run_takes_less_memory_than_its_suffixes():
+    rnd = random.Random(3)  # made-up text
+    texts = ["".join(rnd.choices("abcdefgh ", k=4000)) for _ in range(1000)]
+    places = list(range(0, 3800, 80))
+    batch = pa.record_batch(
+        {"row": list(range(len(texts))), "text": texts, "places": pa.array([places] * len(texts), pa.list_(pa.int32()))}
+    )
+    powers(1 << 20)  # made once for a worker
+    tracemalloc.start()
+    found = sum(len(x["shared"][0]) for x in suffix_runs(OneTask(batch), 400, 16))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == len(texts) * len(places)
+    assert peak < 400 * found, f"{peak:,} bytes for {found:,} suffixes of up to 650 bytes"
